@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from pitchside.functions.scoring import round2_half_even
 from pitchside.plans.joins import small_side
 from pitchside.schema import FACT_COLUMNS, SITUATION_KEYS
+from pitchside.session import ship_package
 from pitchside.sources.tables import read_matches
 
 DEFAULT_THRESHOLD = 50
@@ -171,6 +172,7 @@ def _baselines(matches: DataFrame, threshold: int,
     cells = situation_cells(matches)
     if fold is None:
         return _tiered_cells(cells, SITUATION_KEYS, threshold)
+    ship_package(matches.sparkSession)
     folded = tuple(f"_k_{k}" for k in SITUATION_KEYS)
     # Only the distinct situations (a small table) pass through the fold.
     cells = cells.select("*", *[fold(F.col(k)).alias(f) for k, f in zip(SITUATION_KEYS, folded)])

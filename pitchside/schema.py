@@ -40,3 +40,18 @@ COUNTER_COLUMNS = ("goals", "assists", "clean_sheets") + PASSTHROUGH_COUNTERS
 
 # The situation that decides how hard a match was.
 SITUATION_KEYS = ("season", "opp", "pos", "venue")
+
+# Header names a game-log record may carry; any other header makes its page unloadable.
+LOG_KEYS = (
+    "date", "team", "opp", "score", "min", "fpts", "g", "at", "cs", "s", "sot", "kp", "cos",
+    "acnc", "tkw", "int", "bs", "clr", "aer", "dis", "erg", "yc", "rc", "pkm", "pkd", "og", "gao",
+)
+
+# Fact column fed by each game-log header whose name differs from the column.
+RENAMED_LOG_KEYS = {
+    "minutes": "min",
+    "goals": "g",
+    "assists": "at",
+    "clean_sheets": "cs",
+    "interceptions": "int",
+}
