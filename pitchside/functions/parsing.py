@@ -17,16 +17,29 @@ MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 DEFAULT_START_MONTH = 8
 
 
+NBSP = "\u00a0"
+# Characters a decimal number may consist of, white space around it included.
+DECIMAL_CHARS = "0123456789.+- \t\n\r\f\u000b" + NBSP
+
+
 def parse_decimal(text: Column) -> Column:
-    """A decimal number with optional sign and surrounding white space, else NULL."""
-    digits = F.regexp_extract(text, DECIMAL_PATTERN, 1)
-    return F.when(digits != F.lit(""), digits.try_cast("double"))
+    """A decimal number with optional sign and surrounding white space, else NULL.
+
+    Spark's cast would also accept ``NaN``, ``Infinity``, exponents and type
+    suffixes; any such letter makes the value invalid here. Same result as
+    matching ``DECIMAL_PATTERN``, without a regular expression per value.
+    """
+    only_number_chars = F.translate(text, DECIMAL_CHARS, "") == F.lit("")
+    return F.when(only_number_chars, F.translate(text, NBSP, " ").try_cast("double"))
 
 
 def parse_integer(text: Column) -> Column:
-    """An integer with optional sign and surrounding white space, else NULL (also on overflow)."""
-    digits = F.regexp_extract(text, INTEGER_PATTERN, 1)
-    return F.when(digits != F.lit(""), digits.try_cast("int"))
+    """An integer with optional sign and surrounding white space, else NULL (also on overflow).
+
+    Spark's string-to-int cast trims white space and refuses anything else, so
+    it equals matching ``INTEGER_PATTERN`` once no-break spaces are plain spaces.
+    """
+    return F.translate(text, NBSP, " ").try_cast("int")
 
 
 def _month_number(abbrev: Column) -> Column:

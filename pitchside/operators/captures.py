@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.session import ship_package
-from pitchside.sources.pages import game_log_row_count
+from pitchside.plans.joins import small_side
+from pitchside.sources.pages import game_log_row_count, page_fragments, spread
 
 PAGE_KEYS = ["player_id", "attempt", "season_idx"]
 RECORD_KEYS = ["player_id", "attempt", "season_idx", "row_idx"]
@@ -70,11 +71,13 @@ def trim_history(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
     fantasy = pages.where(F.col("panel") == F.lit("fantasy"))
     chosen = newest_pages(page_metadata(fantasy))
-    wanted = fantasy.join(chosen.select("capture_id"), on="capture_id", how="left_semi")
-    counted = wanted.select(
+    wanted = fantasy.join(small_side(chosen.select("capture_id")), on="capture_id", how="left_semi")
+    fragments = spread(page_fragments(wanted.select("capture_id", *PAGE_KEYS, "season", "html")),
+                       ["capture_id"]).dropDuplicates(["capture_id"])
+    counted = fragments.select(
         "capture_id", *PAGE_KEYS, "season",
-        game_log_row_count(F.col("html")).cast("bigint").alias("n_rows"),
-    ).dropDuplicates(["capture_id"])
+        game_log_row_count(F.col("fragment")).cast("bigint").alias("n_rows"),
+    )
     w = Window.partitionBy("player_id", "attempt")
     last = F.max(F.when(F.col("n_rows") > 0, F.col("season_idx"))).over(w)
     return counted.withColumn("_last", last).where(F.col("season_idx") <= F.col("_last")).select(

@@ -8,6 +8,9 @@ rather than failing the job.
 
 from __future__ import annotations
 
+import html
+import re
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,25 +75,74 @@ def roster_rows(document: str | None) -> list[dict]:
         return []
 
 
-def game_log_rows(document: str | None) -> list[dict]:
+_ROW = re.compile(r"<tr(?:\s[^>]*)?>(.*?)</tr\s*>", re.S | re.I)
+_HEAD_CELL = re.compile(r"<th(?:\s[^>]*)?>(.*?)</th\s*>", re.S | re.I)
+_DATA_CELL = re.compile(r"<td(?:\s[^>]*)?>(.*?)</td\s*>", re.S | re.I)
+_ANY_TAG = re.compile(r"<[^>]*>")
+
+
+def _count(pattern: str, text: str) -> int:
+    return len(re.findall(pattern, text))
+
+
+def plain_table_rows(fragment: str) -> list[tuple[list[str], list[str]]] | None:
+    """(th texts, td texts) of each row of the log table, if its markup is plain.
+
+    Plain means: the table follows the log element's start, every row and
+    cell is closed, and there is no nested table, comment or self-closing tag.
+    For such markup this equals walking the element tree; anything else gives
+    None and the caller uses the tree.
+    """
+    lower = fragment.lower()
+    start = lower.find("<table")
+    closes = lower.find("</" + LOG_ELEMENT)
+    if start < 0 or (0 <= closes < start):
+        return None
+    end = lower.find("</table", start)
+    if end < 0:
+        return None
+    body = lower[start:end]
+    if (_count(r"<table[\s>]", body) != 1 or "<!--" in body or "/>" in body
+            or _count(r"<tr[\s>]", body) != _count(r"</tr\s*>", body)
+            or _count(r"<td[\s>]", body) != _count(r"</td\s*>", body)
+            or _count(r"<th[\s>]", body) != _count(r"</th\s*>", body)):
+        return None
+
+    def text(inner: str) -> str:
+        return html.unescape(_ANY_TAG.sub("", inner))
+
+    rows = []
+    for row in _ROW.finditer(fragment, start, end):
+        inner = row.group(1)
+        rows.append(([text(c) for c in _HEAD_CELL.findall(inner)],
+                     [text(c) for c in _DATA_CELL.findall(inner)]))
+    return rows
+
+
+def _tree_table_rows(document: str) -> list[tuple[list[str], list[str]]]:
+    holder = parse_html(document).first(LOG_ELEMENT)
+    table = holder.first("table") if holder is not None else None
+    if table is None:
+        return []
+    return [([th.text() for th in tr.iter("th")], [td.text() for td in tr.iter("td")])
+            for tr in table.iter("tr")]
+
+
+def game_log_rows(document: str | None, plain: bool = True) -> list[dict]:
     """Match rows of a game log: header-keyed cells, totals row skipped."""
     if not document:
         return []
     try:
-        root = parse_html(document)
-        holder = root.first(LOG_ELEMENT)
-        if holder is None:
-            return []
-        table = holder.first("table")
-        if table is None:
-            return []
-        rows = list(table.iter("tr"))
+        rows = None
+        if plain and document.lstrip().lower().startswith("<" + LOG_ELEMENT):
+            rows = plain_table_rows(document)
+        if rows is None:
+            rows = _tree_table_rows(document)
         if len(rows) < 3:
             return []
-        headers = [th.text().lower().strip() for th in rows[0].iter("th")]
+        headers = [h.lower().strip() for h in rows[0][0]]
         out = []
-        for idx, tr in enumerate(rows[2:]):
-            cells = [td.text() for td in tr.iter("td")]
+        for idx, (_, cells) in enumerate(rows[2:]):
             record: dict[str, str] = {}
             for name, value in zip(headers, cells):
                 record.pop(name, None)
@@ -120,34 +172,59 @@ def extract_roster(pages: DataFrame) -> DataFrame:
     """One row per listed player of each directory page, goalkeepers included."""
     ship_package(pages.sparkSession)
     return pages.select(
-        "page_id", "letter", "fetched_at", F.inline(_roster_udf(F.col("html")))
-    ).select("page_id", "letter", "fetched_at", "row_idx", "player", "pos", "player_id")
+        "page_id", "letter", "fetched_at", F.inline_outer(_roster_udf(F.col("html")))
+    ).where(F.col("row_idx").isNotNull()).select(
+        "page_id", "letter", "fetched_at", "row_idx", "player", "pos", "player_id")
 
 
-def _log_fragment(html):
-    """The page from its first game-log element on; the rest never reaches Python."""
-    at = F.instr(F.lower(html), "<" + LOG_ELEMENT)
-    return F.when(at > 0, F.expr("substr(html, instr(lower(html), '<player-profile-table'))"))
+def _log_fragment(page):
+    """The page from its first game-log element on; the rest never leaves the JVM.
 
+    Tag names are case-insensitive; the lower-cased copy is only made for the
+    rare page whose element is not written in lower case.
+    """
+    tag = "<" + LOG_ELEMENT
+    at = F.coalesce(F.nullif(F.locate(tag, page), F.lit(0)),
+                    F.nullif(F.locate(tag, F.lower(page)), F.lit(0)))
+    return F.when(at.isNotNull(), F.substring(page, at, F.lit(1 << 30)))
 
-def parse_game_logs(pages: DataFrame) -> DataFrame:
-    """Header-keyed match records of every page given (no de-duplication).
+
+def page_fragments(pages: DataFrame) -> DataFrame:
+    """Page rows with ``html`` replaced by its game-log ``fragment`` (NULL if none)."""
+    keep = [c for c in pages.columns if c != "html"]
+    return pages.select(*keep, _log_fragment(F.col("html")).alias("fragment"))
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition by ``keys`` over the session's shuffle partitions.
+
+    Parsing is CPU-bound Python, so it must not stay in the few tasks a large
+    file split gives; the keys also co-locate what the next step groups.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
+def parse_fragments(fragments: DataFrame) -> DataFrame:
+    """Header-keyed match records of the given page fragments (no de-duplication).
 
     ``page_unknown_key`` is true on every record of a page in which some record
     carries a header outside ``LOG_KEYS``; it is computed on the page's parsed
     array before it is exploded, so it needs no shuffle.
     """
-    ship_package(pages.sparkSession)
-    keep = [c for c in pages.columns if c != "html"]
+    ship_package(fragments.sparkSession)
+    keep = [c for c in fragments.columns if c != "fragment"]
     known = F.array(*[F.lit(k) for k in LOG_KEYS])
-    parsed = pages.select(*keep, _game_log_udf(_log_fragment(F.col("html"))).alias("_rows"))
+    parsed = fragments.select(*keep, _game_log_udf(F.col("fragment")).alias("_rows"))
+    # inline_outer, then a filter on its output: an inner explode would let the
+    # optimizer infer a non-empty filter on the UDF result and evaluate it twice.
     flagged = parsed.select(
         *keep,
         F.exists("_rows", lambda r: F.exists(r.getField("cell_keys"),
                                              lambda k: ~F.array_contains(known, k)))
         .alias("page_unknown_key"),
-        F.inline("_rows"),
-    )
+        F.inline_outer("_rows"),
+    ).where(F.col("row_idx").isNotNull())
     return flagged.select(
         *keep, "row_idx",
         F.map_from_arrays("cell_keys", "cell_values").alias("cells"),
@@ -155,13 +232,22 @@ def parse_game_logs(pages: DataFrame) -> DataFrame:
     )
 
 
-def game_log_row_count(html) -> F.Column:
-    """Number of match records a page yields (0 for a page without a log)."""
-    return F.size(_game_log_udf(_log_fragment(html)))
+def parse_game_logs(pages: DataFrame) -> DataFrame:
+    """Header-keyed match records of every distinct capture given, parsed in parallel.
+
+    Fragments are spread by capture id before parsing; stored copies of a
+    capture land together and are dropped there, so each is parsed once.
+    """
+    fragments = spread(page_fragments(pages), ["capture_id"]).dropDuplicates(["capture_id"])
+    return parse_fragments(fragments)
+
+
+def game_log_row_count(fragment) -> F.Column:
+    """Number of match records a page fragment yields (0 for a page without a log)."""
+    return F.size(_game_log_udf(fragment))
 
 
 def extract_game_log(pages: DataFrame) -> DataFrame:
     """Match records of stored profile pages; a repeated capture is parsed into one set."""
     cols = ["capture_id", "player_id", "attempt", "panel", "season_idx", "season", "html"]
-    records = parse_game_logs(pages.select(*cols)).drop("page_unknown_key")
-    return records.dropDuplicates(["capture_id", "row_idx"])
+    return parse_game_logs(pages.select(*cols)).drop("page_unknown_key")
