@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.operators.reports import latest_season
@@ -137,9 +137,17 @@ def player_style_clusters(matches: DataFrame, k: int = 8, seed: int = 7,
         "player_id", *[F.when(F.col(f"s_{c}") > 0, (F.col(c) - F.col(f"m_{c}")) / F.col(f"s_{c}"))
                        .otherwise(F.lit(0.0)).alias(c) for c in STYLE_FEATURES])
     z = materialize(z)
+    n_players = z.count()
+    if n_players <= k:
+        # Too few players for k non-empty groups: every player is its own cluster.
+        w = Window.orderBy("player_id")
+        return z.select("player_id", (F.row_number().over(w) - 1).cast("int").alias("cluster"),
+                        F.lit(0.0).alias("distance"))
     vec = VectorAssembler(inputCols=list(STYLE_FEATURES), outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(vec)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
+    while len(centroids) < k:
+        centroids.append(centroids[-1])
 
     def assign(df: DataFrame, cents: list[list[float]]) -> DataFrame:
         dist = [F.sqrt(sum((F.col(c) - F.lit(cent[i])) ** 2 for i, c in enumerate(STYLE_FEATURES)))
@@ -152,15 +160,20 @@ def player_style_clusters(matches: DataFrame, k: int = 8, seed: int = 7,
 
     assigned = materialize(assign(z, centroids))
     for _ in range(max_polish):
-        means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in STYLE_FEATURES]).collect()
-        new = [list(c) for c in centroids]
-        for r in means:
-            new[r.cluster] = [float(r[c]) for c in STYLE_FEATURES]
+        means = {r.cluster: [float(r[c]) for c in STYLE_FEATURES] for r in
+                 assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in STYLE_FEATURES]).collect()}
+        new = [means.get(j, centroids[j]) for j in range(k)]
+        empty = [j for j in range(k) if j not in means]
+        if empty:
+            # Reseed each empty cluster with one of the players farthest from their centroid.
+            far = assigned.orderBy(F.col("distance").desc(), F.col("player_id")).limit(len(empty)).collect()
+            for j, r in zip(empty, far):
+                new[j] = [float(r[c]) for c in STYLE_FEATURES]
         reassigned = materialize(assign(z, new))
         moved = reassigned.join(assigned.select("player_id", F.col("cluster").alias("_old")),
                                 "player_id").where(F.col("cluster") != F.col("_old")).limit(1).count()
         assigned, centroids = reassigned, new
-        if moved == 0:
+        if moved == 0 and not empty:
             break
     return assigned.select("player_id", F.col("cluster").cast("int").alias("cluster"), "distance")
 

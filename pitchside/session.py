@@ -30,22 +30,21 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(spark) + "/rdd")
-
-
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused location under the shared folder for one job's output."""
     return f"{shared_dir(spark)}/pitchside/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint, so a lost executor costs no recompute."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as a Parquet table in the shared folder.
+
+    Later stages read the written files, so a lost executor never forces the
+    upstream plan to run again, and repeated reads see identical rows.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 _SHIPPED: set[int] = set()
