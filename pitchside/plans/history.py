@@ -16,7 +16,7 @@ from pitchside.operators.conform import conform_matches as conform
 from pitchside.operators.conform import screen
 from pitchside.functions.parsing import matchup, resolve_match_date
 from pitchside.plans import load
-from pitchside.session import fresh_path
+from pitchside.session import claim_for_removal, fresh_path
 from pitchside.sinks.fact_table import (
     append_matches,
     delete_season,
@@ -236,8 +236,10 @@ def load_nested_histories(spark: SparkSession, dumps: DataFrame, roster_pages: D
     roster_df = load.roster_of(roster_pages)
     screened = nested_history_records(dumps, roster_df)
     staged_path = rejects_path + "_staged"
+    claim_for_removal(spark, staged_path)
     screened.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
+    claim_for_removal(spark, rejects_path)
     load.rejects(staged).write.mode("overwrite").parquet(rejects_path)
     max_id = read_fact_table(spark, table).agg(F.max("id")).first()[0] or 0
     batch = load.fact_rows(load.assign_match_ids(

@@ -15,6 +15,8 @@ overwrites partial ones and produces the same ids.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,17 +119,44 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The newest attempt folder under ``folder`` whose Spark write committed, if any."""
+    fs, hpath = _hadoop_path(spark, folder)
+    if not fs.exists(hpath):
+        return None
+    done = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("attempt-") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(name)
+    return f"{folder}/{max(done)}" if done else None
+
+
 def step_done(spark: SparkSession, folder: str) -> bool:
-    """True when a Spark write to ``folder`` has committed (its ``_SUCCESS`` marker exists)."""
-    fs, _ = _hadoop_path(spark, folder)
-    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")))
+    return committed_attempt(spark, folder) is not None
+
+
+def read_output(spark: SparkSession, folder: str) -> DataFrame:
+    """The committed output of a load step (rejects, audit, staged records)."""
+    done = committed_attempt(spark, folder)
+    if done is None:
+        raise FileNotFoundError(f"no committed output under {folder}")
+    return spark.read.parquet(done)
 
 
 def durable_step(spark: SparkSession, folder: str, build) -> DataFrame:
-    """Read a finished step's output, or (re)build and write it, discarding partial writes."""
-    if not step_done(spark, folder):
-        build().write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    """Read a finished step's output, or build it into a new attempt folder.
+
+    Each attempt writes to its own folder and counts only once Spark's commit
+    marker is there, so a partial write from an interrupted run is simply
+    never read; nothing is deleted.
+    """
+    done = committed_attempt(spark, folder)
+    if done is None:
+        done = f"{folder}/attempt-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+        build().write.parquet(done)
+    return spark.read.parquet(done)
 
 
 @dataclass(frozen=True)
@@ -169,5 +198,6 @@ def run_load(spark: SparkSession, roster_pages: DataFrame, profile_pages: DataFr
     marker = f"{out.work}/table_written"
     if not step_done(spark, marker):
         (replace_table or replace_fact_table)(accepted, out.table)
-        spark.createDataFrame([(out.table,)], "table string").write.mode("overwrite").json(marker)
+        spark.createDataFrame([(out.table,)], "table string").write.json(
+            f"{marker}/attempt-{uuid.uuid4().hex[:8]}")
     return accepted

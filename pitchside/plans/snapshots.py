@@ -9,7 +9,7 @@ from pitchside.operators import schedule, status
 from pitchside.operators.adjust import DEFAULT_THRESHOLD, situation_baselines
 from pitchside.operators.reports import latest_season, with_fresh_adjustment
 from pitchside.plans.joins import small_side
-from pitchside.session import fresh_path
+from pitchside.session import claim_for_removal, fresh_path
 from pitchside.sources.exports import read_player_status
 from pitchside.sources.feeds import read_fixtures, read_teams
 from pitchside.sources.tables import read_matches, read_table
@@ -17,6 +17,7 @@ from pitchside.sources.tables import read_matches, read_table
 
 def replace_snapshot(df: DataFrame, path: str) -> None:
     """Replace a whole snapshot table (an empty input gives an empty table)."""
+    claim_for_removal(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
 
 

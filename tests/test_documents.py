@@ -143,9 +143,9 @@ def test_profile_pages_load(spark, tmp_path):
     assert (r.id, r.match_date, r.team, r.opp, r.venue, r.minutes, r.s, r.ghost_fpts) == (
         1, dt.date(2021, 8, 14), "AAA", "BBB", "A", 90, 3, 8.5)
     assert (r.player, r.pos) == ("Zoë O'Day", "M")
-    rejected = spark.read.parquet(out.rejects).collect()
+    rejected = load.read_output(spark, out.rejects).collect()
     assert [(x.row_idx, x.reject_reason) for x in rejected] == [(1, "bad_scoring_input")]
-    audit = spark.read.parquet(out.audit).collect()
+    audit = load.read_output(spark, out.audit).collect()
     assert [(x.player_id, x.n_loaded, x.n_total) for x in audit] == [("p01", 1, 2)]
 
 

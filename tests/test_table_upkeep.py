@@ -70,3 +70,21 @@ def test_adjust_refuses_to_overwrite_its_input(spark, tmp_path):
     import pytest
     with pytest.raises(ValueError):
         maintain.adjust_for_difficulty(spark, str(tmp_path / "a"), str(tmp_path / "a") + "/")
+
+
+def test_existing_data_is_never_removed(spark, tmp_path):
+    import pytest
+
+    from pitchside.sinks.fact_table import delete_season
+    from pitchside.plans.snapshots import replace_snapshot
+
+    existing = str(tmp_path / "existing")
+    spark.range(3).write.parquet(existing)
+    df = fact_rows(spark, [dict(season="2021-2022", match_date=dt.date(2021, 9, 1))])
+    with pytest.raises(PermissionError):
+        replace_fact_table(df, existing)
+    with pytest.raises(PermissionError):
+        delete_season(spark, existing, "2021-2022")
+    with pytest.raises(PermissionError):
+        replace_snapshot(spark.range(1), existing)
+    assert spark.read.parquet(existing).count() == 3
