@@ -16,15 +16,11 @@ from pitchside.operators.conform import conform_matches as conform
 from pitchside.operators.conform import screen
 from pitchside.functions.parsing import matchup, resolve_match_date
 from pitchside.plans import load
+from pitchside.plans.maintain import adjust_for_difficulty, stored_copy
 from pitchside.session import claim_for_removal, fresh_path
-from pitchside.sinks.fact_table import (
-    append_matches,
-    delete_season,
-    read_fact_table,
-    replace_fact_table,
-)
+from pitchside.sinks.fact_table import append_matches, delete_season, read_fact_table
 from pitchside.sources import histories, pages
-from pitchside.sources.tables import read_matches, read_table
+from pitchside.sources.tables import read_table
 from pitchside.schema import FACT_COLUMNS
 
 
@@ -193,24 +189,16 @@ def refresh_current_season(spark: SparkSession, roster_pages: DataFrame,
                   start_id=start_id, replace_table=replace)
 
 
-def stored_table_copy(spark: SparkSession, source_dir: str, label: str) -> str:
-    path = fresh_path(spark, label)
-    replace_fact_table(read_matches(spark, source_dir), path)
-    return path
-
-
 def refresh_current_season_job(spark: SparkSession, source_dir: str) -> DataFrame:
     roster_pages, profile_pages = _pages(spark, source_dir)
-    table = stored_table_copy(spark, source_dir, "player_match")
+    table = stored_copy(spark, source_dir, "player_match")
     refresh_current_season(spark, roster_pages, profile_pages, table, fresh_path(spark, "refresh"))
     return read_fact_table(spark, table)
 
 
 def refresh_and_readjust_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    from pitchside.plans.maintain import adjust_for_difficulty
-
     roster_pages, profile_pages = _pages(spark, source_dir)
-    table = stored_table_copy(spark, source_dir, "player_match")
+    table = stored_copy(spark, source_dir, "player_match")
     refresh_current_season(spark, roster_pages, profile_pages, table, fresh_path(spark, "refresh"))
     target = fresh_path(spark, "player_match_adjusted")
     adjust_for_difficulty(spark, table, target)
@@ -248,7 +236,7 @@ def load_nested_histories(spark: SparkSession, dumps: DataFrame, roster_pages: D
 
 
 def load_nested_histories_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = stored_table_copy(spark, source_dir, "player_match")
+    table = stored_copy(spark, source_dir, "player_match")
     load_nested_histories(spark, read_table(spark, source_dir, "history_dumps"),
                           read_table(spark, source_dir, "roster_pages"), table,
                           fresh_path(spark, "nested_rejects"))

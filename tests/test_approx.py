@@ -1,6 +1,5 @@
 """Approximate summaries checked against exact answers computed the slow way."""
 
-import math
 
 from pyspark.sql import functions as F
 

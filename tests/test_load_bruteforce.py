@@ -3,7 +3,6 @@
 import pytest
 
 from pitchside.plans import history
-from pitchside.sinks.fact_table import read_fact_table
 from tests import brute_load
 
 

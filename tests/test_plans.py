@@ -54,3 +54,13 @@ def test_rolling_form_windows_are_chunked(spark, sf001, capsys):
     specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
     assert specs
     assert all(re.match(r"player_id#\d+L?, _chunk#\d+L?,", s) for s in specs)
+
+
+def test_top_k_reports_limit_before_the_shuffle(spark, sf001, capsys):
+    plan = plan_of(reports.ghost_points_leaders(read_matches(spark, sf001)), capsys)
+    assert "WindowGroupLimit" in plan
+    capsys.readouterr()
+    reports.per90_leaders(read_matches(spark, sf001)).explain()
+    simple = capsys.readouterr().out
+    partial_at = simple.find("WindowGroupLimit [season")
+    assert ", Partial" in simple and partial_at >= 0
