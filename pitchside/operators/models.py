@@ -219,7 +219,7 @@ def next_match_points_model(matches: DataFrame, shrink: float = 5.0) -> DataFram
 
 
 def player_history_baseline(matches: DataFrame) -> DataFrame:
-    """The reference prediction: a player's mean in earlier seasons (overall mean if none)."""
+    """The baseline prediction: a player's mean in earlier seasons (overall mean if none)."""
     latest = F.broadcast(latest_season(matches).where(F.col("season").isNotNull())
                          .withColumnRenamed("season", "_s"))
     tagged = matches.join(latest, how="inner", on=F.lit(True))
