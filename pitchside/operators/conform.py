@@ -41,9 +41,13 @@ def cell(name: str) -> Column:
     return F.try_element_at(F.col("cells"), F.lit(name))
 
 
-def attach_players(records: DataFrame, roster: DataFrame) -> DataFrame:
-    """Records of roster players, with the roster's current name and position."""
-    return records.join(small_side(roster), on="player_id", how="inner")
+def attach_players(records: DataFrame, roster: DataFrame, roster_stored: bool = False) -> DataFrame:
+    """Records of roster players, with the roster's current name and position.
+
+    ``roster_stored`` says the roster is already a stored table, so it is only
+    measured before being broadcast.
+    """
+    return records.join(small_side(roster, stage=not roster_stored), on="player_id", how="inner")
 
 
 def conform_matches(records: DataFrame) -> DataFrame:

@@ -11,14 +11,15 @@ from pitchside.session import materialize
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialize an aggregate and mark it for broadcast when it is small enough.
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, stage: bool = True) -> DataFrame:
+    """Mark a join side for broadcast only when it is measured to be small enough.
 
-    The aggregate is checkpointed to the shared folder, counted, and hinted for
-    a broadcast hash join only if it has at most ``max_rows`` rows; a larger
-    result stays a normal shuffled join side.
+    The side is first written as a stage table in the shared folder (unless
+    ``stage`` is False because it already is a stored table), then counted,
+    and hinted for a broadcast hash join only if it has at most ``max_rows``
+    rows; a larger side stays a normal shuffled join side.
     """
-    done = materialize(df)
+    done = materialize(df) if stage else df
     if done.count() <= max_rows:
         return F.broadcast(done)
     return done

@@ -186,7 +186,8 @@ def run_load(spark: SparkSession, roster_pages: DataFrame, profile_pages: DataFr
     screened = durable_step(
         spark, f"{out.work}/screened",
         lambda: screen(conform_matches(attach_players(
-            merged_records(chosen_pages(profile_pages, roster, max_seasons)), roster))),
+            merged_records(chosen_pages(profile_pages, roster, max_seasons)), roster,
+            roster_stored=True))),
     )
     accepted = durable_step(
         spark, f"{out.work}/accepted",
