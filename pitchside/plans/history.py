@@ -65,9 +65,8 @@ def trim_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def _all_merged(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged records of every attempt (newest page per season and panel)."""
     profile = read_table(spark, source_dir, "profile_pages")
-    newest = captures.newest_pages(captures.page_metadata(profile)).select("capture_id")
-    chosen = profile.join(newest, on="capture_id", how="left_semi")
-    return load.merged_records(chosen)
+    newest = captures.newest_pages(captures.page_metadata(profile))
+    return load.merged_records(load.fragments_of(profile, newest))
 
 
 def merge_game_logs_job(spark: SparkSession, source_dir: str) -> DataFrame:

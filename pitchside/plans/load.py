@@ -33,7 +33,7 @@ from pitchside.operators.roster import filter_letter_range, load_roster
 from pitchside.operators.sequence import with_positions
 from pitchside.plans.joins import small_side
 from pitchside.schema import FACT_COLUMNS
-from pitchside.sources.pages import extract_roster, parse_game_logs
+from pitchside.sources.pages import extract_roster, page_fragments, parse_fragments, spread
 
 ID_ORDER = ["player_id", "season_idx", "row_idx"]
 
@@ -43,9 +43,22 @@ def roster_of(roster_pages: DataFrame, begin: str = "A", end: str = "Z") -> Data
     return load_roster(extract_roster(filter_letter_range(roster_pages, begin, end)))
 
 
+PAGE_COLUMNS = ["capture_id", "player_id", "attempt", "panel", "season_idx", "season", "html"]
+
+
+def fragments_of(profile_pages: DataFrame, captures: DataFrame) -> DataFrame:
+    """Game-log fragments of the pages whose capture id is in ``captures``.
+
+    Pages are cut to their fragment before the semi-join, so if the capture
+    list is too large to broadcast, the shuffle moves fragments, not pages.
+    """
+    fragments = page_fragments(profile_pages.select(*PAGE_COLUMNS))
+    return fragments.join(small_side(captures.select("capture_id")), on="capture_id", how="left_semi")
+
+
 def chosen_pages(profile_pages: DataFrame, roster: DataFrame,
                  max_seasons: int | None = None) -> DataFrame:
-    """Pages to parse: newest capture per season and panel of each roster player's
+    """Fragments to parse: newest capture per season and panel of each roster player's
     first complete attempt (optionally only its first ``max_seasons`` seasons)."""
     meta = page_metadata(profile_pages)
     attempts = first_complete_capture(meta).join(roster.select("player_id"), "player_id", "left_semi")
@@ -53,14 +66,17 @@ def chosen_pages(profile_pages: DataFrame, roster: DataFrame,
                                      on=["player_id", "attempt"], how="inner")
     if max_seasons:
         wanted = wanted.where(F.col("season_idx") < F.lit(max_seasons))
-    return profile_pages.join(small_side(wanted.select("capture_id")), on="capture_id",
-                              how="left_semi")
+    return fragments_of(profile_pages, wanted)
 
 
-def merged_records(pages: DataFrame) -> DataFrame:
-    """Fantasy-panel records of the given pages with games-panel minutes and shots."""
-    cols = ["capture_id", "player_id", "attempt", "panel", "season_idx", "season", "html"]
-    return merge_game_logs(parse_game_logs(pages.select(*cols)))
+def merged_records(fragments: DataFrame) -> DataFrame:
+    """Fantasy-panel records of the given fragments with games-panel minutes and shots.
+
+    Fragments are spread by capture id for parsing; stored copies meet there
+    and are dropped before any Python runs.
+    """
+    unique = spread(fragments, ["capture_id"]).dropDuplicates(["capture_id"])
+    return merge_game_logs(parse_fragments(unique))
 
 
 def screened_records(roster_pages: DataFrame, profile_pages: DataFrame, begin: str = "A",

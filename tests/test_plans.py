@@ -52,8 +52,11 @@ def test_capture_choice_reads_no_html(spark, sf001, capsys):
 def test_rolling_form_windows_are_chunked(spark, sf001, capsys):
     plan = plan_of(reports.rolling_form(read_matches(spark, sf001)), capsys)
     specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
-    assert specs
-    assert all(re.match(r"player_id#\d+L?, _chunk#\d+L?,", s) for s in specs)
+    per_player = [s for s in specs if "player_id" in s]
+    assert per_player
+    assert all(re.match(r"player_id#\d+L?, _chunk#\d+L?,", s) for s in per_player)
+    # The only other window runs over the per-partition counts (one row per partition).
+    assert all("_part" in s for s in specs if "player_id" not in s)
 
 
 def test_top_k_reports_limit_before_the_shuffle(spark, sf001, capsys):
