@@ -285,3 +285,21 @@ def season_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def data_quality_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return data_quality_profile(read_matches(spark, source_dir))
+
+
+def adjusted_form_trend(matches: DataFrame, size: int = 5) -> DataFrame:
+    """Per fully keyed match, the mean freshly adjusted points over it and up to
+    ``size - 1`` earlier adjusted matches of the player: form with fixture
+    difficulty taken out."""
+    scored = with_fresh_adjustment(matches).where(F.col("fresh_adjusted_fpts").isNotNull())
+    rows = scored.select("id", "player_id", "match_date", "fresh_adjusted_fpts")
+    out = rolling_window(
+        rows, "player_id", ["match_date", "id"], size,
+        {"adjusted_form5": F.avg("fresh_adjusted_fpts"), "n_in_window": F.count(F.lit(1))},
+    )
+    return out.select("id", "player_id", "match_date",
+                      F.col("n_in_window").cast("int").alias("n_in_window"), "adjusted_form5")
+
+
+def adjusted_form_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return adjusted_form_trend(read_matches(spark, source_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.operators import schedule, status
@@ -150,3 +150,22 @@ def status_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def status_at_match_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return status.status_at_match(read_matches(spark, source_dir),
                                   read_table(spark, source_dir, "status_exports"))
+
+
+def captaincy_picks(outlook: DataFrame, top: int = 3) -> DataFrame:
+    """Per gameweek, the ``top`` players by expected points summed over their fixtures
+    that week (a double gameweek counts both; ties by player id)."""
+    weekly = outlook.where(F.col("gameweek").isNotNull() & F.col("expected_fpts").isNotNull()).groupBy(
+        "gameweek", "player_id").agg(
+        F.max("team").alias("team"),
+        F.count(F.lit(1)).alias("n_fixtures"),
+        F.sum("expected_fpts").alias("expected_fpts"),
+    )
+    w = Window.partitionBy("gameweek").orderBy(F.col("expected_fpts").desc(), F.col("player_id"))
+    ranked = weekly.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= top).select(
+        "gameweek", "rank", "player_id", "team", "n_fixtures", "expected_fpts")
+
+
+def captaincy_picks_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return captaincy_picks(player_fixture_outlook_job(spark, source_dir))
