@@ -14,11 +14,14 @@ def filter_letter_range(pages: DataFrame, begin: str = "A", end: str = "Z") -> D
     return pages.where(F.col("letter").between(F.lit(begin), F.lit(end)))
 
 
+def exclude_goalkeepers(listings: DataFrame) -> DataFrame:
+    """Listings whose position is not exactly ``G`` (goalkeepers keep different statistics)."""
+    return listings.where(~F.col("pos").eqNullSafe(F.lit(GOALKEEPER)))
+
+
 def linked_outfielders(listings: DataFrame) -> DataFrame:
     """Listed players with a profile id who are not exactly goalkeepers."""
-    return listings.where(
-        F.col("player_id").isNotNull() & ~F.col("pos").eqNullSafe(F.lit(GOALKEEPER))
-    )
+    return exclude_goalkeepers(listings).where(F.col("player_id").isNotNull())
 
 
 def load_roster(listings: DataFrame) -> DataFrame:

@@ -88,3 +88,19 @@ def test_existing_data_is_never_removed(spark, tmp_path):
     with pytest.raises(PermissionError):
         replace_snapshot(spark.range(1), existing)
     assert spark.read.parquet(existing).count() == 3
+
+
+def test_refresh_seasons_replaces_only_batch_seasons(spark, tmp_path):
+    from pitchside.sinks.fact_table import refresh_seasons
+
+    path = str(tmp_path / "t")
+    replace_fact_table(fact_rows(spark, [
+        dict(id=1, season="2020-2021", match_date=dt.date(2020, 9, 1)),
+        dict(id=2, season="2021-2022", match_date=dt.date(2021, 9, 1)),
+        dict(id=3, season="2021-2022", match_date=dt.date(2021, 9, 8)),
+    ]), path)
+    batch = fact_rows(spark, [dict(id=4, season="2021-2022", match_date=dt.date(2021, 9, 15))])
+    refresh_seasons(batch, path)
+    refresh_seasons(batch, path)
+    assert sorted((r.id, r.season) for r in read_fact_table(spark, path).collect()) == [
+        (1, "2020-2021"), (4, "2021-2022")]
