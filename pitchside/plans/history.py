@@ -18,7 +18,12 @@ from pitchside.functions.parsing import matchup, resolve_match_date
 from pitchside.plans import load
 from pitchside.plans.maintain import adjust_for_difficulty, stored_copy
 from pitchside.session import claim_for_removal, fresh_path
-from pitchside.sinks.fact_table import append_matches, delete_season, read_fact_table
+from pitchside.sinks.fact_table import (
+    append_matches,
+    delete_season,
+    read_fact_table,
+    refresh_seasons,
+)
 from pitchside.sources import histories, pages
 from pitchside.sources.tables import read_table
 from pitchside.schema import FACT_COLUMNS
@@ -170,19 +175,30 @@ def refresh_current_season(spark: SparkSession, roster_pages: DataFrame,
     """Partial refresh of the stored table at ``table``.
 
     The batch (first listed season of every roster player's capture) is staged
-    and screened first; only then is the greatest stored season deleted and
-    the batch appended, with ids above the stored maximum.
+    and screened first. Then the greatest stored season is replaced: its batch
+    rows, if any, go in with one dynamic partition overwrite (a single atomic
+    commit, which is the whole change in the usual case of refreshing the
+    current season); otherwise its partition is emptied. Batch rows of other
+    seasons are appended. Ids continue above the stored maximum.
     """
     stored = read_fact_table(spark, table)
     top = stored.agg(F.max("id").alias("max_id"), F.max("season").alias("latest")).first()
     start_id = (top["max_id"] or 0) + 1
+    latest = top["latest"]
     out = load.LoadOutputs(table=table, rejects=f"{work_base}/rejects",
                            audit=f"{work_base}/load_audit", work=f"{work_base}/_work")
 
     def replace(batch: DataFrame, path: str) -> None:
-        if top["latest"] is not None:
-            delete_season(spark, path, top["latest"])
-        append_matches(batch, path)
+        same = batch.where(F.col("season") == F.lit(latest)) if latest is not None else batch.limit(0)
+        other = batch.where(F.col("season").isNull() | (F.col("season") != F.lit(latest))) \
+            if latest is not None else batch
+        if latest is not None:
+            if same.limit(1).count():
+                refresh_seasons(same, path)
+            else:
+                delete_season(spark, path, latest)
+        if other.limit(1).count():
+            append_matches(other, path)
 
     load.run_load(spark, roster_pages, profile_pages, out, max_seasons=1,
                   start_id=start_id, replace_table=replace)

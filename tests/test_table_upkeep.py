@@ -104,3 +104,16 @@ def test_refresh_seasons_replaces_only_batch_seasons(spark, tmp_path):
     refresh_seasons(batch, path)
     assert sorted((r.id, r.season) for r in read_fact_table(spark, path).collect()) == [
         (1, "2020-2021"), (4, "2021-2022")]
+
+
+def test_failed_refresh_leaves_table_as_it_was(spark, sf001, tmp_path):
+    import pytest
+
+    table = maintain.stored_copy(spark, sf001, "player_match")
+    before = sorted(map(tuple, read_fact_table(spark, table).collect()), key=str)
+    broken_pages = read_table(spark, sf001, "profile_pages").drop("html")
+    with pytest.raises(Exception):
+        history.refresh_current_season(spark, read_table(spark, sf001, "roster_pages"),
+                                       broken_pages, table, str(tmp_path / "work"))
+    after = sorted(map(tuple, read_fact_table(spark, table).collect()), key=str)
+    assert after == before
