@@ -117,9 +117,10 @@ def ghost(pos, fpts, g, a, c):
     return fpts - g * wg - a * wa - c * wc
 
 
-def load(folder: str):
+def load(folder: str, begin: str = "A", end: str = "Z"):
     """Return (fact rows keyed by id, reject reasons keyed by record, audit rows)."""
-    rp = pq.read_table(f"{folder}/roster_pages.parquet").to_pylist()
+    rp = [p for p in pq.read_table(f"{folder}/roster_pages.parquet").to_pylist()
+          if p["letter"] is not None and begin <= p["letter"] <= end]
     listings = []
     for page in rp:
         for i, player, pos, pid in roster_rows(page["html"]):
