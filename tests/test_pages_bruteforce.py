@@ -76,3 +76,31 @@ def test_roster_changes_between_fetches(spark):
                  for r in roster_changes(extract_roster(pages), pages).collect())
     assert got == [("k1", "moved", "D", "M", TS2), ("k2", "removed", "M", None, TS2),
                    ("k3", "added", None, "F", TS2)]
+
+
+def test_merge_game_logs_all_attempts(spark, folder):
+    pages = {}
+    for p in pq.read_table(os.path.join(folder, "profile_pages.parquet")).to_pylist():
+        pages[p["capture_id"]] = p
+    newest = {}
+    for p in pages.values():
+        k = (p["player_id"], p["attempt"], p["season_idx"], p["panel"])
+        if k not in newest or p["capture_id"] > newest[k]["capture_id"]:
+            newest[k] = p
+    want = set()
+    for (pid, att, sidx, panel), p in newest.items():
+        if panel != "fantasy":
+            continue
+        g = newest.get((pid, att, sidx, "games"))
+        games = {i: rec for i, rec, _ in brute_load.log_rows(g["html"])} if g else {}
+        for i, rec, _ in brute_load.log_rows(p["html"]):
+            other = games.get(i)
+            paired = other is not None and "min" in other and "s" in other
+            cells = dict(rec)
+            if paired:
+                cells["min"], cells["s"] = other["min"], other["s"]
+            want.add((pid, att, sidx, p["season"], i, tuple(sorted(cells.items())), not paired))
+    got = {(r.player_id, r.attempt, r.season_idx, r.season, r.row_idx,
+            tuple(sorted(r.cells.items())), r.unpaired_row)
+           for r in history.merge_game_logs_job(spark, folder).collect()}
+    assert got == want
