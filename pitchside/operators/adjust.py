@@ -167,8 +167,9 @@ def fold_key(values: pd.Series) -> pd.Series:
     return values.map(_fold_text, na_action="ignore")
 
 
-def _baselines(matches: DataFrame, threshold: int,
-               fold: Callable[[Column], Column] | None) -> DataFrame:
+def baseline_cells(matches: DataFrame, threshold: int,
+                   fold: Callable[[Column], Column] | None) -> DataFrame:
+    """Every situation cell with its chosen tier, group size and means, and season means."""
     cells = situation_cells(matches)
     if fold is None:
         return _tiered_cells(cells, SITUATION_KEYS, threshold)
@@ -181,13 +182,13 @@ def _baselines(matches: DataFrame, threshold: int,
 
 def situation_baselines(matches: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Chosen tier, its size and means for each situation with season, opp and pos set."""
-    base = _baselines(matches, threshold, None)
+    base = baseline_cells(matches, threshold, None)
     return base.where(
         F.col("season").isNotNull() & F.col("opp").isNotNull() & F.col("pos").isNotNull()
     ).drop("season_avg_fpts", "season_avg_ghost_fpts")
 
 
-def _fully_keyed(df: DataFrame) -> Column:
+def fully_keyed(df: DataFrame) -> Column:
     cond = F.lit(True)
     for k in SITUATION_KEYS:
         cond = cond & F.col(k).isNotNull()
@@ -197,9 +198,9 @@ def _fully_keyed(df: DataFrame) -> Column:
 def _adjusted_rows(matches: DataFrame, threshold: int,
                    fold: Callable[[Column], Column] | None) -> DataFrame:
     """Fully keyed fact rows joined to their (measured, broadcast) baselines."""
-    base = _baselines(matches, threshold, fold).where(_fully_keyed(matches))
+    base = baseline_cells(matches, threshold, fold).where(fully_keyed())
     base = small_side(base)
-    rows = matches.where(_fully_keyed(matches))
+    rows = matches.where(fully_keyed())
     joined = rows.join(base, on=list(SITUATION_KEYS), how="inner")
     return joined.withColumn(
         "new_adjusted_fpts",
@@ -240,7 +241,7 @@ def adjust_table(matches: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Data
         F.col("new_adjusted_fpts").alias("adjusted_fpts"),
         F.col("new_adjusted_ghost_fpts").alias("adjusted_ghost_fpts"),
     ).select(*FACT_COLUMNS)
-    unkeyed = matches.where(~_fully_keyed(matches)).select(*FACT_COLUMNS)
+    unkeyed = matches.where(~fully_keyed()).select(*FACT_COLUMNS)
     return keyed.unionByName(unkeyed)
 
 
@@ -250,8 +251,8 @@ def tier_usage_report(matches: DataFrame, threshold: int = DEFAULT_THRESHOLD) ->
     Computed from the cell table alone: each fully keyed cell is one situation
     and carries its row count.
     """
-    base = _baselines(matches, threshold, None).where(_fully_keyed(matches))
-    cells = situation_cells(matches).where(_fully_keyed(matches))
+    base = baseline_cells(matches, threshold, None).where(fully_keyed())
+    cells = situation_cells(matches).where(fully_keyed())
     joined = base.join(cells.select(*SITUATION_KEYS, "n"), on=list(SITUATION_KEYS))
     return joined.groupBy("season", "tier").agg(
         F.count(F.lit(1)).alias("n_situations"), F.sum("n").alias("n_rows")

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.scoring import ghost_points as ghost_points_expr
-from pitchside.operators.adjust import DEFAULT_THRESHOLD, _baselines, _fully_keyed
+from pitchside.functions.scoring import round2_half_even
+from pitchside.operators.adjust import DEFAULT_THRESHOLD, baseline_cells, fully_keyed
 from pitchside.operators.sequence import rolling_window, with_positions
 from pitchside.plans.joins import small_side
 from pitchside.schema import FACT_COLUMNS, SITUATION_KEYS
-from pitchside.functions.scoring import round2_half_even
 from pitchside.sources.tables import read_matches
 
 
@@ -46,7 +46,7 @@ def dedupe(matches: DataFrame) -> DataFrame:
 
 def with_fresh_adjustment(matches: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """All rows plus ``fresh_adjusted_fpts``: adjusted points computed now (NULL if not keyed)."""
-    base = small_side(_baselines(matches, threshold, None).where(_fully_keyed(matches)))
+    base = small_side(baseline_cells(matches, threshold, None).where(fully_keyed()))
     joined = matches.join(base, on=list(SITUATION_KEYS), how="left")
     return joined.withColumn(
         "fresh_adjusted_fpts",
