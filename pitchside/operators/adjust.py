@@ -188,7 +188,8 @@ def situation_baselines(matches: DataFrame, threshold: int = DEFAULT_THRESHOLD)
     ).drop("season_avg_fpts", "season_avg_ghost_fpts")
 
 
-def fully_keyed(df: DataFrame) -> Column:
+def fully_keyed() -> Column:
+    """True when season, opp, pos and venue are all set."""
     cond = F.lit(True)
     for k in SITUATION_KEYS:
         cond = cond & F.col(k).isNotNull()
