@@ -171,7 +171,8 @@ def _game_log_udf(pages: pd.Series) -> pd.Series:
 def extract_roster(pages: DataFrame) -> DataFrame:
     """One row per listed player of each directory page, goalkeepers included."""
     ship_package(pages.sparkSession)
-    return pages.select(
+    spread_pages = spread(pages.select("page_id", "letter", "fetched_at", "html"), ["page_id"])
+    return spread_pages.select(
         "page_id", "letter", "fetched_at", F.inline_outer(_roster_udf(F.col("html")))
     ).where(F.col("row_idx").isNotNull()).select(
         "page_id", "letter", "fetched_at", "row_idx", "player", "pos", "player_id")
