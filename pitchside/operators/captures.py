@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchside.session import ship_package
 from pitchside.plans.joins import small_side
-from pitchside.sources.pages import game_log_row_count, page_fragments, spread
+from pitchside.sources.pages import distinct_spread, game_log_row_count, page_fragments
 
 PAGE_KEYS = ["player_id", "attempt", "season_idx"]
 RECORD_KEYS = ["player_id", "attempt", "season_idx", "row_idx"]
@@ -72,8 +72,7 @@ def trim_history(pages: DataFrame) -> DataFrame:
     fantasy = pages.where(F.col("panel") == F.lit("fantasy"))
     chosen = newest_pages(page_metadata(fantasy))
     wanted = fantasy.join(small_side(chosen.select("capture_id")), on="capture_id", how="left_semi")
-    fragments = spread(page_fragments(wanted.select("capture_id", *PAGE_KEYS, "season", "html")),
-                       ["capture_id"]).dropDuplicates(["capture_id"])
+    fragments = distinct_spread(page_fragments(wanted.select("capture_id", *PAGE_KEYS, "season", "html")))
     counted = fragments.select(
         "capture_id", *PAGE_KEYS, "season",
         game_log_row_count(F.col("fragment")).cast("bigint").alias("n_rows"),

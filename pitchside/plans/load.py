@@ -33,7 +33,7 @@ from pitchside.operators.roster import filter_letter_range, load_roster
 from pitchside.operators.sequence import with_positions
 from pitchside.plans.joins import small_side
 from pitchside.schema import FACT_COLUMNS
-from pitchside.sources.pages import extract_roster, page_fragments, parse_fragments, spread
+from pitchside.sources.pages import distinct_spread, extract_roster, page_fragments, parse_fragments
 
 ID_ORDER = ["player_id", "season_idx", "row_idx"]
 
@@ -72,11 +72,10 @@ def chosen_pages(profile_pages: DataFrame, roster: DataFrame,
 def merged_records(fragments: DataFrame) -> DataFrame:
     """Fantasy-panel records of the given fragments with games-panel minutes and shots.
 
-    Fragments are spread by capture id for parsing; stored copies meet there
-    and are dropped before any Python runs.
+    Stored copies are dropped (combined map-side) before the fragments are
+    spread for parsing, so no Python runs twice for one capture.
     """
-    unique = spread(fragments, ["capture_id"]).dropDuplicates(["capture_id"])
-    return merge_game_logs(parse_fragments(unique))
+    return merge_game_logs(parse_fragments(distinct_spread(fragments)))
 
 
 def screened_records(roster_pages: DataFrame, profile_pages: DataFrame, begin: str = "A",

@@ -233,14 +233,20 @@ def parse_fragments(fragments: DataFrame) -> DataFrame:
     )
 
 
-def parse_game_logs(pages: DataFrame) -> DataFrame:
-    """Header-keyed match records of every distinct capture given, parsed in parallel.
+def distinct_spread(fragments: DataFrame) -> DataFrame:
+    """Each capture once, spread by capture id for parsing.
 
-    Fragments are spread by capture id before parsing; stored copies of a
-    capture land together and are dropped there, so each is parsed once.
+    De-duplication runs first, so its partial aggregation drops copies inside
+    each map task: even a capture stored a huge number of times reaches the
+    shuffle at most once per task. The spread then guarantees the parse gets
+    all shuffle partitions, however small the input.
     """
-    fragments = spread(page_fragments(pages), ["capture_id"]).dropDuplicates(["capture_id"])
-    return parse_fragments(fragments)
+    return spread(fragments.dropDuplicates(["capture_id"]), ["capture_id"])
+
+
+def parse_game_logs(pages: DataFrame) -> DataFrame:
+    """Header-keyed match records of every distinct capture given, parsed in parallel."""
+    return parse_fragments(distinct_spread(page_fragments(pages)))
 
 
 def game_log_row_count(fragment) -> F.Column:
