@@ -18,8 +18,8 @@ ghost points, with the same group for both.
 Plan: the fact table is aggregated once, map-side combined, at the finest
 grain (one "cell" per distinct situation). Every coarser tier and the season
 means are sums over that small cell table, so no fact row is shuffled and a
-dominant opponent causes no skew. The baselines are checkpointed, measured
-and broadcast back to the fact rows in a second scan.
+dominant opponent causes no skew. The baselines are staged as a Parquet
+table, measured and broadcast back to the fact rows in a second scan.
 """
 
 from __future__ import annotations
@@ -233,17 +233,23 @@ def adjusted_points(matches: DataFrame, threshold: int = DEFAULT_THRESHOLD,
 def adjust_table(matches: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """The whole fact table with freshly adjusted columns.
 
-    Rows missing a situation key keep their stored adjusted values; every other
-    column is unchanged. Always computed over all seasons, because the
-    opponent-wide tier spans them.
+    Rows missing a situation key find no baseline in the (broadcast) left join
+    and keep their stored adjusted values; every other column is unchanged.
+    Always computed over all seasons, because the opponent-wide tier spans
+    them. One scan of the fact rows besides the one that builds the baselines.
     """
-    keyed = _adjusted_rows(matches, threshold, None).select(
-        *[c for c in FACT_COLUMNS if c not in ("adjusted_fpts", "adjusted_ghost_fpts")],
-        F.col("new_adjusted_fpts").alias("adjusted_fpts"),
-        F.col("new_adjusted_ghost_fpts").alias("adjusted_ghost_fpts"),
-    ).select(*FACT_COLUMNS)
-    unkeyed = matches.where(~fully_keyed()).select(*FACT_COLUMNS)
-    return keyed.unionByName(unkeyed)
+    base = small_side(baseline_cells(matches, threshold, None).where(fully_keyed()))
+    joined = matches.join(base, on=list(SITUATION_KEYS), how="left")
+    keyed = fully_keyed()
+    fresh = {
+        "adjusted_fpts": round2_half_even(
+            F.col("fpts") - F.col("group_avg_fpts") + F.col("season_avg_fpts")),
+        "adjusted_ghost_fpts": round2_half_even(
+            F.col("ghost_fpts") - F.col("group_avg_ghost_fpts") + F.col("season_avg_ghost_fpts")),
+    }
+    cols = [F.when(keyed, fresh[c]).otherwise(F.col(c)).alias(c) if c in fresh else F.col(c)
+            for c in FACT_COLUMNS]
+    return joined.select(*cols)
 
 
 def tier_usage_report(matches: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
