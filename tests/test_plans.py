@@ -67,3 +67,10 @@ def test_top_k_reports_limit_before_the_shuffle(spark, sf001, capsys):
     simple = capsys.readouterr().out
     partial_at = simple.find("WindowGroupLimit [season")
     assert ", Partial" in simple and partial_at >= 0
+
+
+def test_whole_table_adjustment_shuffles_no_fact_rows(spark, sf001, capsys):
+    plan = plan_of(adjust.adjust_table(read_matches(spark, sf001)), capsys)
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
+    assert len(re.findall(r"Location: InMemoryFileIndex[^\n]*player_match", plan)) == 1
