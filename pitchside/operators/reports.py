@@ -44,9 +44,18 @@ def dedupe(matches: DataFrame) -> DataFrame:
     return matches.groupBy(*others).agg(F.min("id").alias("id")).select(*FACT_COLUMNS)
 
 
-def with_fresh_adjustment(matches: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """All rows plus ``fresh_adjusted_fpts``: adjusted points computed now (NULL if not keyed)."""
-    base = small_side(baseline_cells(matches, threshold, None).where(fully_keyed()))
+def keyed_baselines(matches: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Baselines of every fully keyed situation, with season means, measured for broadcast."""
+    return small_side(baseline_cells(matches, threshold, None).where(fully_keyed()))
+
+
+def with_fresh_adjustment(matches: DataFrame, threshold: int = DEFAULT_THRESHOLD,
+                          base: DataFrame | None = None) -> DataFrame:
+    """All rows plus ``fresh_adjusted_fpts``: adjusted points computed now (NULL if not keyed).
+
+    ``base`` may pass in baselines already built by ``keyed_baselines``.
+    """
+    base = base if base is not None else keyed_baselines(matches, threshold)
     joined = matches.join(base, on=list(SITUATION_KEYS), how="left")
     return joined.withColumn(
         "fresh_adjusted_fpts",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators import schedule, status
 from pitchside.operators.adjust import DEFAULT_THRESHOLD, situation_baselines
-from pitchside.operators.reports import latest_season, with_fresh_adjustment
+from pitchside.operators.reports import keyed_baselines, latest_season, with_fresh_adjustment
 from pitchside.plans.joins import small_side
 from pitchside.session import claim_for_removal, fresh_path
 from pitchside.sources.exports import read_player_status
@@ -112,19 +112,24 @@ def upcoming_fixture_difficulty_job(spark: SparkSession, source_dir: str) -> Dat
 
 def player_fixture_outlook(schedule_rows: DataFrame, matches: DataFrame,
                            threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Expected points of each player in each of the team's upcoming fixtures."""
+    """Expected points of each player in each of the team's upcoming fixtures.
+
+    One set of baselines serves both the players' fresh adjusted form and the
+    fixtures' situation means.
+    """
+    base = keyed_baselines(matches, threshold)
     latest = F.broadcast(latest_season(matches).where(F.col("season").isNotNull()))
-    season_rows = with_fresh_adjustment(matches, threshold).join(latest, on="season", how="left_semi")
+    season_rows = with_fresh_adjustment(matches, threshold, base).join(latest, on="season",
+                                                                       how="left_semi")
     players = season_rows.groupBy("player_id").agg(
         F.max_by(F.struct("team", "pos"), F.struct("match_date", "id")).alias("now"),
         F.avg("fresh_adjusted_fpts").alias("form"),
     ).select("player_id", F.col("now.team").alias("team"), F.col("now.pos").alias("pos"), "form")
     players = players.where(F.col("pos").isNotNull() & F.col("team").isNotNull())
-    base, season_mean = _latest_baselines(matches, threshold)
-    base = small_side(base.select("opp", "pos", "venue", "group_avg_fpts"))
+    situations = base.join(latest, on="season", how="left_semi").select(
+        "opp", "pos", "venue", "group_avg_fpts", "season_avg_fpts")
     fixtures = schedule_rows.join(players, on="team", how="inner")
-    out = fixtures.join(base, on=["opp", "pos", "venue"], how="left").join(
-        F.broadcast(season_mean), how="left", on=F.lit(True))
+    out = fixtures.join(situations, on=["opp", "pos", "venue"], how="left")
     return out.select(
         "player_id", "team", "gameweek", "opp", "venue",
         (F.col("form") + F.col("group_avg_fpts") - F.col("season_avg_fpts")).alias("expected_fpts"),
