@@ -44,8 +44,9 @@ def approx_top_opponents(matches: DataFrame, share: float = 0.05) -> DataFrame:
     """
     rows = matches.where(F.col("opp").isNotNull())
     counts = rows.groupBy("opp").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = rows.agg(F.count(F.lit(1)).alias("_n"))
-    return counts.join(F.broadcast(total), how="inner", on=F.lit(True)).where(
+    # The total is a sum over the per-opponent table (one row per opponent).
+    total = F.sum("approx_rows").over(Window.partitionBy())
+    return counts.withColumn("_n", total).where(
         F.col("approx_rows") >= F.lit(share) * F.col("_n")).select("opp", "approx_rows")
 
 

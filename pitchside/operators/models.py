@@ -13,7 +13,7 @@ from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchside.operators.reports import latest_season
+from pitchside.operators.reports import latest_season, latest_season_value
 from pitchside.plans.joins import small_side
 from pitchside.schema import COUNTER_COLUMNS
 from pitchside.session import materialize, ship_package
@@ -131,12 +131,17 @@ def player_style_clusters(matches: DataFrame, k: int = 8, seed: int = 7,
     rows, _ = _latest_rows(matches)
     feats = _per90_features(rows.where(F.col("player_id").isNotNull()), STYLE_FEATURES, ["player_id"])
     feats = feats.where(F.col("minutes") >= min_minutes)
+    feats = materialize(feats)
     stats = feats.agg(*[F.avg(c).alias(f"m_{c}") for c in STYLE_FEATURES],
-                      *[F.stddev_pop(c).alias(f"s_{c}") for c in STYLE_FEATURES])
-    z = feats.join(F.broadcast(stats), how="inner", on=F.lit(True)).select(
-        "player_id", *[F.when(F.col(f"s_{c}") > 0, (F.col(c) - F.col(f"m_{c}")) / F.col(f"s_{c}"))
-                       .otherwise(F.lit(0.0)).alias(c) for c in STYLE_FEATURES])
-    z = materialize(z)
+                      *[F.stddev_pop(c).alias(f"s_{c}") for c in STYLE_FEATURES]).first()
+
+    def standardised(c: str):
+        mean, std = stats[f"m_{c}"], stats[f"s_{c}"]
+        if not std:
+            return F.lit(0.0).alias(c)
+        return ((F.col(c) - F.lit(mean)) / F.lit(std)).alias(c)
+
+    z = materialize(feats.select("player_id", *[standardised(c) for c in STYLE_FEATURES]))
     n_players = z.count()
     if n_players <= k:
         # Too few players for k non-empty groups: every player is its own cluster.
@@ -180,6 +185,18 @@ def player_style_clusters(matches: DataFrame, k: int = 8, seed: int = 7,
 
 # Next-match points ---------------------------------------------------------------------------
 
+def _split_by_latest(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scored rows of earlier seasons (training) and of the latest season (targets).
+
+    The latest season is fetched as a value, so both filters are plain
+    comparisons that reach the Parquet scan.
+    """
+    season = latest_season_value(matches)
+    scored = matches.where(F.col("fpts").isNotNull())
+    return (scored.where(F.col("season") < F.lit(season)),
+            scored.where(F.col("season") == F.lit(season)))
+
+
 def next_match_points_model(matches: DataFrame, shrink: float = 5.0) -> DataFrame:
     """Predict each latest-season score from earlier seasons only.
 
@@ -188,12 +205,8 @@ def next_match_points_model(matches: DataFrame, shrink: float = 5.0) -> DataFram
     earlier matches against the same opponent at the same venue for that
     position. Medians (not means) because the error measure is absolute.
     """
-    latest = F.broadcast(latest_season(matches).where(F.col("season").isNotNull())
-                         .withColumnRenamed("season", "_s"))
-    tagged = matches.join(latest, how="inner", on=F.lit(True))
-    train = tagged.where((F.col("season") < F.col("_s")) & F.col("fpts").isNotNull())
-    target = tagged.where((F.col("season") == F.col("_s")) & F.col("fpts").isNotNull())
-    overall = train.agg(F.percentile_approx("fpts", 0.5, 10000).alias("overall_med"))
+    train, target = _split_by_latest(matches)
+    overall_med = train.agg(F.percentile_approx("fpts", 0.5, 10000)).first()[0]
     by_pos = train.groupBy("pos").agg(F.percentile_approx("fpts", 0.5, 10000).alias("pos_med"))
     by_player = train.groupBy("player_id").agg(
         F.percentile_approx("fpts", 0.5, 10000).alias("player_med"),
@@ -208,9 +221,8 @@ def next_match_points_model(matches: DataFrame, shrink: float = 5.0) -> DataFram
         .join(by_player, "player_id", "left")
         .join(small_side(by_pos), ["pos"], "left")
         .join(small_side(by_situation), ["pos", "opp", "venue"], "left")
-        .join(F.broadcast(overall), how="inner", on=F.lit(True))
     )
-    prior = F.coalesce(F.col("pos_med"), F.col("overall_med"))
+    prior = F.coalesce(F.col("pos_med"), F.lit(overall_med).cast("double"))
     n = F.coalesce(F.col("player_n"), F.lit(0)).cast("double")
     level = (F.coalesce(F.col("player_med"), prior) * n + prior * F.lit(shrink)) / (n + F.lit(shrink))
     sit_weight = F.coalesce(F.col("sit_n"), F.lit(0)) / (F.coalesce(F.col("sit_n"), F.lit(0)) + F.lit(20.0))
@@ -220,16 +232,11 @@ def next_match_points_model(matches: DataFrame, shrink: float = 5.0) -> DataFram
 
 def player_history_baseline(matches: DataFrame) -> DataFrame:
     """The baseline prediction: a player's mean in earlier seasons (overall mean if none)."""
-    latest = F.broadcast(latest_season(matches).where(F.col("season").isNotNull())
-                         .withColumnRenamed("season", "_s"))
-    tagged = matches.join(latest, how="inner", on=F.lit(True))
-    train = tagged.where((F.col("season") < F.col("_s")) & F.col("fpts").isNotNull())
-    target = tagged.where((F.col("season") == F.col("_s")) & F.col("fpts").isNotNull())
+    train, target = _split_by_latest(matches)
     means = train.groupBy("player_id").agg(F.avg("fpts").alias("m"))
-    overall = train.agg(F.avg("fpts").alias("o"))
-    return target.join(means, "player_id", "left").join(F.broadcast(overall), how="inner",
-                                                         on=F.lit(True)).select(
-        "id", "fpts", F.coalesce("m", "o").alias("baseline_fpts"))
+    overall = train.agg(F.avg("fpts")).first()[0]
+    return target.join(means, "player_id", "left").select(
+        "id", "fpts", F.coalesce(F.col("m"), F.lit(overall).cast("double")).alias("baseline_fpts"))
 
 
 # Position classifier ------------------------------------------------------------------------
@@ -259,11 +266,14 @@ def position_classifier(matches: DataFrame) -> DataFrame:
     Multinomial logistic regression (MLlib) on standardised per-90 counters.
     """
     examples = position_examples(matches)
-    latest = F.broadcast(latest_season(matches).where(F.col("season").isNotNull())
-                         .withColumnRenamed("season", "_s"))
-    tagged = examples.join(latest, how="inner", on=F.lit(True))
-    train = tagged.where(F.col("season") < F.col("_s"))
-    test = tagged.where(F.col("season") == F.col("_s"))
+    season = latest_season_value(matches)
+    train = examples.where(F.col("season") < F.lit(season))
+    test = examples.where(F.col("season") == F.lit(season))
+    if season is None or train.select("pos").distinct().count() < 2:
+        # Nothing to learn from: no earlier season, or a single position in it.
+        fallback = train.groupBy("pos").count().orderBy(F.desc("count"), "pos").first()
+        guess = fallback["pos"] if fallback else None
+        return test.select("player_id", F.lit(guess).cast("string").alias("predicted_pos"))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="pos", outputCol="label", stringOrderType="alphabetAsc"),
         VectorAssembler(inputCols=list(COUNTER_COLUMNS), outputCol="raw"),

@@ -19,6 +19,11 @@ def latest_season(matches: DataFrame) -> DataFrame:
     return matches.agg(F.max("season").alias("season"))
 
 
+def latest_season_value(matches: DataFrame) -> str | None:
+    """The greatest season label as a value (one aggregate row reaches the driver)."""
+    return latest_season(matches).first()["season"]
+
+
 def without_latest_season(matches: DataFrame) -> DataFrame:
     """Every row whose season is NULL or differs from the greatest season."""
     latest = F.broadcast(latest_season(matches).where(F.col("season").isNotNull()))
