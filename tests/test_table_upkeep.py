@@ -117,3 +117,12 @@ def test_failed_refresh_leaves_table_as_it_was(spark, sf001, tmp_path):
                                        broken_pages, table, str(tmp_path / "work"))
     after = sorted(map(tuple, read_fact_table(spark, table).collect()), key=str)
     assert after == before
+
+
+def test_transform_and_in_place_season_delete_agree(spark, odd_dir):
+    from pitchside.operators.reports import without_latest_season
+
+    in_place = maintain.drop_latest_season_job(spark, odd_dir)
+    transform = without_latest_season(read_matches(spark, odd_dir))
+    assert sorted(map(tuple, in_place.collect()), key=str) == \
+        sorted(map(tuple, transform.collect()), key=str)
