@@ -74,3 +74,19 @@ def test_whole_table_adjustment_shuffles_no_fact_rows(spark, sf001, capsys):
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
     assert "Exchange" not in plan.replace("BroadcastExchange", "")
     assert len(re.findall(r"Location: InMemoryFileIndex[^\n]*player_match", plan)) == 1
+
+
+def test_no_row_at_a_time_python(spark, sf001, capsys):
+    from pitchside.operators import approx
+    from pitchside.plans import snapshots
+
+    jobs = [
+        adjust.situation_baselines_job, adjust.adjusted_points_collated_job,
+        reports.player_season_summary_job, reports.return_streaks_job,
+        history.extract_roster_job, history.merge_game_logs_job, history.split_rejects_job,
+        snapshots.load_schedule_job, snapshots.status_at_match_job,
+        snapshots.player_fixture_outlook_job, approx.stratified_match_sample_job,
+    ]
+    for job in jobs:
+        plan = plan_of(job(spark, sf001), capsys)
+        assert "BatchEvalPython" not in plan, job.__name__
