@@ -25,6 +25,10 @@ DEFAULT_DICTIONARY_BYTES = 110_000
 DEFAULT_MARGIN = 0.01
 _PIECE = 1000
 _CLEAR = 0.05
+# Short matches count, since it is syllables and endings that tell languages apart.
+_SETTINGS = zstandard.ZstdCompressionParameters(
+    strategy=zstandard.STRATEGY_GREEDY, min_match=3, window_log=17, hash_log=16, chain_log=16, search_log=3,
+    write_content_size=0, write_dict_id=0)
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -78,8 +82,8 @@ def _packers(dictionaries: dict[str, bytes]) -> list[zstandard.ZstdCompressor]:
     packers = []
     for _, text in sorted(dictionaries.items()):
         raw = zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        raw.precompute_compress(level=3)
-        packers.append(zstandard.ZstdCompressor(dict_data=raw, write_content_size=False, write_dict_id=False))
+        raw.precompute_compress(compression_params=_SETTINGS)
+        packers.append(zstandard.ZstdCompressor(dict_data=raw, compression_params=_SETTINGS))
     return packers
 
 

@@ -25,7 +25,7 @@ from pitchside.sources.tables import read_table
 
 DEFAULT_WINDOW = 50
 _ANCHOR = 8
-_TREE_WORDS = 1_500_000
+_TREE_WORDS = 700_000
 _SUFFIXES = "anchor long, doc_id long, version long, start int, windows int, passage string"
 _REPEATS = "doc_id long, version long, start int, windows int"
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 _U64 = np.uint64
 _BASE = _U64(0x9E3779B97F4A7C15)
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
 
 
 def _byte_values(is_word, lower: bool) -> np.ndarray:
@@ -34,13 +34,18 @@ ALNUM_LOWER = _byte_values(lambda b: b >= 128 or chr(b).isalnum(), lower=True)
 
 @dataclass
 class Words:
-    """Words of consecutive texts: text ``i`` owns words ``first[i]:first[i + 1]``."""
+    """Words of consecutive texts: text ``i`` owns words ``first[i]:first[i + 1]``.
+
+    ``begin`` and ``end`` point into ``data``, where text ``i`` starts at
+    ``offsets[i]``; ``row`` is the row of the first text in its column.
+    """
 
     names: np.ndarray
     begin: np.ndarray
     end: np.ndarray
     first: np.ndarray
     data: np.ndarray
+    offsets: np.ndarray
     row: int
 
     def __len__(self) -> int:
@@ -59,7 +64,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def split_words(column: pa.Array | pa.ChunkedArray, rule: np.ndarray) -> Iterator[Words]:
-    """Words of every text, a slice of whole texts (about 1 MB) at a time; null has none."""
+    """Words of every text, a slice of whole texts (about half a megabyte) at a time; null has none."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
@@ -84,13 +89,13 @@ def _slice_words(data: np.ndarray, offsets: np.ndarray, rule: np.ndarray, row: i
     ends[:-1] &= ~inside[1:] | cut[1:-1]
     begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     if not len(begin):
-        return Words(np.zeros(0, np.uint64), begin, end, np.zeros(len(offsets), np.int64), data, row)
+        return Words(np.zeros(0, np.uint64), begin, end, np.zeros(len(offsets), np.int64), data, offsets, row)
     length = end - begin
     at = np.cumsum(length) - length
     place = np.arange(int(length.sum())) - np.repeat(at, length)
     powers = np.multiply.accumulate(np.full(int(length.max()), _BASE))
     names = mix(np.add.reduceat(values[inside] * powers[place], at))
-    return Words(names, begin, end, np.searchsorted(begin, offsets), data, row)
+    return Words(names, begin, end, np.searchsorted(begin, offsets), data, offsets, row)
 
 
 def shingles(names: np.ndarray, size: int) -> np.ndarray:
