@@ -6,9 +6,11 @@ in one document only can't be shared, so most documents send nothing. Shingles
 of many documents are weak evidence; these are indexed as pairs, and the prefix
 is extended by what the pairs need. Candidates are then verified on their texts.
 
-Large groups of copies are not expanded into all pairs. Documents with equal
-sets are one node, and the nodes of an index entry are first compared with one
-of them. Only nodes still in different components after that meet each other.
+Large groups of copies are not expanded into pairs. Documents with equal sets
+are one node, and nodes that meet in the index, directly or through others,
+form a family. A family is compared in blocks of a bounded size, whose common
+shingles are counted together, and only links that join components leave a
+task. Where a large family has few pairs that really meet, just those are compared.
 """
 
 from __future__ import annotations
@@ -30,7 +32,9 @@ DEFAULT_SHINGLE = 5
 DEFAULT_PERCENT = 75
 # Shingles of at least so many documents are indexed in pairs.
 DEFAULT_FREQUENT = 64
-_STARS = 2
+# Nodes of a family that are compared with each other in one task.
+_BLOCK = 2048
+_COUNTED = 2_000_000
 _SIGNED = "doc_id long, n_shingles long, node long, text string, entries array<long>"
 
 
@@ -113,22 +117,14 @@ def near_duplicates(docs: DataFrame, size: int = DEFAULT_SHINGLE, percent: int =
             ], ["doc_id", "n_shingles", "node", "text", "entries"])
 
     signed = materialize(docs.mapInArrow(sign, _SIGNED), "signed")
-    entries = signed.where("doc_id is not null").select("node", "n_shingles", F.explode("entries").alias("entry")).distinct()
-    entries = materialize(_crowded(entries, "node"), "entries")
-    texts = signed.where("text is not null and doc_id is not null").select("node", "text").dropDuplicates(["node"])
-    links, parts = None, None
-    for number in range(_STARS + 1):
-        open_entries = entries.withColumn("part", F.col("node"))
-        if parts is not None:
-            open_entries = _crowded(
-                entries.join(parts, entries["node"] == parts["id"], "left")
-                .select("node", "n_shingles", "entry", F.coalesce("component_id", "node").alias("part")), "part")
-        pairs = _star_pairs(open_entries, number) if number < _STARS else _open_pairs(open_entries)
-        pairs = pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").select("a", "b").distinct()
-        found = materialize(_similar(pairs, texts, size, percent), "similar")
-        links = found if links is None else links.union(found)
-        if number == 0 or found.limit(1).count():
-            parts = connected_components(links)
+    known = signed.where("text is not null and doc_id is not null")
+    entries = materialize(_crowded(known.select("node", "n_shingles", F.explode("entries").alias("entry")).distinct()), "entries")
+    texts = known.select("node", "text").dropDuplicates(["node"])
+    families = connected_components(entries.select(F.col("node").alias("a"), F.col("lowest").alias("b")))
+    families = _measured(entries, families.select(F.col("id").alias("node"), F.col("component_id").alias("family")))
+    links = _block_links(families.where("not sparse").join(texts, "node"), size, percent).union(
+        _pair_links(entries.join(families.where("sparse").select("node"), "node"), texts, size, percent))
+    parts = connected_components(links)
     members = signed.select("doc_id", "n_shingles", "node")
     # Every component of nodes gets its smallest document id.
     owners = members.groupBy("node").agg(F.min("doc_id").alias("low"))
@@ -139,35 +135,122 @@ def near_duplicates(docs: DataFrame, size: int = DEFAULT_SHINGLE, percent: int =
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id")).alias("component_id"))
 
 
-def _crowded(entries: DataFrame, column: str) -> DataFrame:
-    """Entries with more than one value of ``column``."""
+def _crowded(entries: DataFrame) -> DataFrame:
+    """Entries with several nodes, and the lowest of them."""
     group = Window.partitionBy("entry")
     return (
-        entries.withColumn("_low", F.min(column).over(group)).withColumn("_high", F.max(column).over(group))
-        .where("_low <> _high").drop("_low", "_high")
+        entries.withColumn("lowest", F.min("node").over(group)).withColumn("_highest", F.max("node").over(group))
+        .where("lowest <> _highest").drop("_highest")
     )
 
 
-def _star_pairs(entries: DataFrame, number: int) -> DataFrame:
-    """Each node of an entry with one of them, another one for every ``number``."""
-    order = F.struct(F.xxhash64("node", F.lit(number)).alias("at"), "node", "n_shingles", "part")
-    centre = F.min(order).over(Window.partitionBy("entry"))
-    return (
-        entries.withColumn("centre", centre).where("part <> centre.part")
-        .select(F.col("centre.node").alias("a"), F.col("node").alias("b"),
-                F.col("centre.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b"))
+def _measured(entries: DataFrame, families: DataFrame) -> DataFrame:
+    """Add to each node of a family the number of its ``blocks``, and whether the family is ``sparse``.
+
+    A family is sparse if it needs several blocks and has fewer meetings in the
+    index than pairs of nodes.
+    """
+    meetings = (
+        entries.groupBy("entry").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+        .join(families, "node").groupBy("family").agg(F.sum(F.col("n") * F.col("n")).alias("meetings"))
     )
+    sizes = families.groupBy("family").agg(F.count("*").alias("n")).join(meetings, "family")
+    blocks = F.ceil(F.col("n") / _BLOCK)
+    sizes = sizes.select("family", blocks.alias("blocks"), ((blocks > 1) & (F.col("meetings") < F.col("n") * F.col("n"))).alias("sparse"))
+    return materialize(families.join(sizes, "family"), "families")
+
 
+def _block_links(nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that join what is similar in each pair of blocks of ``nodes(node, family, blocks, text)``."""
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    meeting = (
+        nodes.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select(F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
+                "node", (F.col("block") <= F.col("other")).alias("first"), (F.col("block") >= F.col("other")).alias("second"), "text")
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = None, []
+        for batch in batches:
+            for task, node, first, second, found in zip(
+                    *(c.to_pylist() for c in batch.columns[:4]), shingle_sets(batch.column(4), size)):
+                if task != last and held:
+                    yield _joined(held, percent)
+                    held = []
+                last = task
+                held.append((node, first, second, found))
+        if held:
+            yield _joined(held, percent)
 
-def _open_pairs(entries: DataFrame) -> DataFrame:
-    """Pairs of nodes that share an entry but no component yet."""
-    one = entries.select("entry", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("part").alias("part_a"))
-    two = entries.select("entry", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("part").alias("part_b"))
-    return one.join(two, "entry").where("part_a < part_b")
+    return meeting.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long")
+
+
+def _joined(held: list[tuple], percent: int) -> pa.RecordBatch:
+    """A link from each node to the first one of its component, among the nodes of two blocks."""
+    nodes, first, second, sets = (list(x) for x in zip(*held))
+    one, two = np.flatnonzero(first), np.flatnonzero(second)
+    sizes = np.array([len(x) for x in sets])
+    common = _common([sets[k] for k in one], [sets[k] for k in two])
+    similar = 100 * common >= percent * (sizes[one][:, None] + sizes[two][None, :] - common)
+    label = np.arange(len(nodes))
+    while True:  # every node takes the lowest label next to it, and then that one's own label
+        new = label.copy()
+        lowest = np.where(similar, label[two][None, :], len(nodes)).min(axis=1, initial=len(nodes))
+        new[one] = np.minimum(new[one], lowest)
+        lowest = np.where(similar, new[one][:, None], len(nodes)).min(axis=0, initial=len(nodes))
+        new[two] = np.minimum(new[two], lowest)
+        new = new[new]
+        if (new == label).all():
+            break
+        label = new
+    ids = np.array(nodes, np.int64)
+    tied = np.flatnonzero(label != np.arange(len(nodes)))
+    return pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(ids[label[tied]])], ["a", "b"])
+
+
+def _common(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``one`` has in common with each of ``two``.
+
+    Where a shingle is rare, its few pairs of sets are counted one by one; frequent
+    ones are counted together, as a product of incidence matrices.
+    """
+    names, place = np.unique(np.concatenate([*one, *two]), return_inverse=True)
+    count, split = len(names), sum(len(x) for x in one)
+    sides = []
+    for sets, found in ((one, place[:split]), (two, place[split:])):
+        order = np.argsort(found, kind="stable")
+        sides.append((found[order], np.repeat(np.arange(len(sets)), [len(x) for x in sets])[order],
+                      np.bincount(found, minlength=count)))
+    (left, rows, n_left), (right, columns, n_right) = sides
+    total = np.zeros(len(one) * len(two), np.int64)
+    begins = np.cumsum(n_right) - n_right
+    dense = n_left * n_right > max(64, len(total) // 200)
+    rare = np.flatnonzero(~dense[left] & (n_right[left] > 0))
+    partners = n_right[left[rare]]
+    upto = np.cumsum(partners)
+    for start in range(0, int(upto[-1]) if len(upto) else 0, _COUNTED):
+        a, b = np.searchsorted(upto, (start, start + _COUNTED), "right")
+        some, times = rare[a:b], partners[a:b]
+        turn = np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
+        partner = columns[np.repeat(begins[left[some]], times) + turn]
+        np.add.at(total, np.repeat(rows[some] * len(two), times) + partner, 1)
+    total = total.reshape(len(one), len(two))
+    number, often = np.cumsum(dense) - 1, int(dense.sum())
+    for start in range(0, often, 2048):
+        has, also = np.zeros((len(one), 2048), np.float32), np.zeros((len(two), 2048), np.float32)
+        for matrix, found, owners in ((has, left, rows), (also, right, columns)):
+            now = dense[found] & (number[found] >= start) & (number[found] < start + 2048)
+            matrix[owners[now], number[found[now]] - start] = 1
+        total += (has @ also.T).astype(np.int64)
+    return total
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose texts are similar enough."""
+def _pair_links(entries: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Similar pairs ``a, b`` among the nodes that share an entry."""
+    one = entries.select("entry", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"))
+    two = entries.select("entry", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"))
+    near = f"a < b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+    pairs = one.join(two, "entry").where(near).select("a", "b").distinct()
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
