@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from pitchside.sources.tables import read_table
 DEFAULT_WINDOW = 50
 _ANCHOR = 8
 _TREE_WORDS = 700_000
+_PIECE_ROWS = 500
 _SUFFIXES = "anchor long, doc_id long, version long, start int, windows int, passage string"
 _REPEATS = "doc_id long, version long, start int, windows int"
 
@@ -80,7 +82,8 @@ def repeated_windows(docs: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame
                 for doc, begin, count in zip(owner.tolist(), begins.tolist(), counts.tolist()):
                     passage = words.text(begin, begin + count + window - 1)
                     # A smaller id in this batch has the same words: that settles it, without a shuffle.
-                    passages.append(None if seen.setdefault(passage, doc) < doc else passage)
+                    same = seen.setdefault(xxhash.xxh3_128_digest(passage), doc) < doc
+                    passages.append(None if same else passage)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(keys.astype(np.int64)), pa.array(owner), pa.array(versions[words.row + texts]),
                     pa.array((begins - words.first[texts]).astype(np.int32)), pa.array(counts.astype(np.int32)),
@@ -170,26 +173,31 @@ def remove_repeats(docs: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, counts, gone = [], [], []
-            for text, runs in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
-                words = (text or b"").split()
-                counts.append(len(words))
-                if runs:
-                    cover = np.zeros(len(words), bool)
-                    for run in runs:
-                        cover[run["start"]:run["start"] + run["windows"] + window - 1] = True
-                    words = [words[k] for k in np.flatnonzero(~cover)]
-                gone.append(counts[-1] - len(words))
-                kept.append(b" ".join(words))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(gone, pa.int64()),
-                 pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
+            for start in range(0, batch.num_rows, _PIECE_ROWS):
+                yield _without_runs(batch.slice(start, _PIECE_ROWS), window)
 
     joined = docs.join(runs, (F.col("doc_id") == F.col("of")) & (F.col("version") == F.col("as")), "left")
     return joined.select("doc_id", "text", "runs").mapInArrow(
         remove, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
+def _without_runs(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    kept, counts, gone = [], [], []
+    for text, runs in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
+        words = (text or b"").split()
+        counts.append(len(words))
+        if runs:
+            cover = np.zeros(len(words), bool)
+            for run in runs:
+                cover[run["start"]:run["start"] + run["windows"] + window - 1] = True
+            words = [words[k] for k in np.flatnonzero(~cover)]
+        gone.append(counts[-1] - len(words))
+        kept.append(b" ".join(words))
+    return pa.RecordBatch.from_arrays(
+        [batch.column(0), pa.array(counts, pa.int64()), pa.array(gone, pa.int64()),
+         pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
+
+
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every stored document without the passages of earlier ones."""
     kept = remove_repeats(read_table(spark, folder, "documents"))
