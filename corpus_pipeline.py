@@ -27,7 +27,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that nearly repeat earlier ones, and documents of which nothing is left."""
-    kept = drop_repeated_lines(docs).where("n_removed = 0 or trim(text) <> ''")
+    kept = drop_repeated_lines(docs).where(F.expr("n_removed = 0") | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

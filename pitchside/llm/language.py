@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.session import ship_package
+from pitchside.llm.workers import prepare_workers
 from pitchside.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -96,7 +96,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], margin:
     accepted. Columns of the same names are replaced. Ties go to the first
     language in code-point order.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     names = sorted(dictionaries)
 
     @F.pandas_udf("lang_pred string, score double")

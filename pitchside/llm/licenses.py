@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.words import ALNUM_LOWER, Words, shingles, split_words
-from pitchside.session import ship_package
+from pitchside.llm.workers import prepare_workers
 from pitchside.sources.tables import read_table
 
 # Opening sentences of licence notices, by family.
@@ -165,7 +165,7 @@ def scan_licenses(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame
     text, counted from 0, the ``family`` (or ``unknown``) and its ``probability``.
     Texts that are null or have no such paragraph have an empty list.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.repeats import marked, repeated_keys
-from pitchside.session import materialize, ship_package
+from pitchside.llm.workers import prepare_workers
+from pitchside.session import materialize
 from pitchside.sources.tables import read_table
 
 DEFAULT_EDITS = 2
 DEFAULT_MIN_CHARS = 25
+_PIECE_ROWS = 500
 _LINES = ("doc_id long, version long, lines array<long>, "
           "open array<struct<line: long, text: string, index: array<long>, probe: array<long>>>")
 
@@ -99,7 +101,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = DEFAULT_EDITS, min_chars:
     an id are kept as they are. Other columns are passed on, but for
     ``n_lines`` and ``n_removed``, which are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     min_chars = max(min_chars, edits + 1)
     versioned = docs.drop("n_lines", "n_removed").withColumn("_version", F.xxhash64("text"))
     source = versioned.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", "_version")
@@ -110,38 +112,41 @@ def drop_repeated_lines(docs: DataFrame, edits: int = DEFAULT_EDITS, min_chars:
         return [x if len(x) >= min_chars else None for x in found]
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        keys, seen = _Keys(edits), set()
-        for text in batch.column(1).to_pylist():
-            new = {x for x in lines_of(text) if x} - seen
-            seen |= new
-            if new:
-                yield np.array([k for x in new for k in {*chain(*keys(x))}], np.uint64)
+        keys = _Keys(edits)
+        for start in range(0, batch.num_rows, _PIECE_ROWS):
+            texts = batch.column(1).slice(start, _PIECE_ROWS).to_pylist()
+            new = {x for text in texts for x in lines_of(text) if x}
+            yield np.array([k for x in new for k in {*chain(*keys(x))}], np.uint64)
 
     shared = repeated_keys(source, keys_of)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = _Keys(edits)
+        keys, seen = _Keys(edits), set()
         for batch in batches:
-            lines, opened, seen = [], [], set()
-            for text in batch.column(1).to_pylist():
-                found = lines_of(text)
-                ids = [None if x is None else _signed(name(x.encode("utf-8", "replace"))) for x in found]
-                lines.append(ids)
-                rows = []
-                for line, x in zip(ids, found):
-                    if x is None or line in seen:
-                        continue
-                    seen.add(line)
-                    index, probe = (np.array(k, np.uint64) for k in keys(x))
-                    index, probe = index[marked(shared.value[0], index)], probe[marked(shared.value[0], probe)]
-                    if len(index) or len(probe):
-                        rows.append({"line": line, "text": x, "index": index.astype(np.int64), "probe": probe.astype(np.int64)})
-                opened.append(rows)
-            kind = pa.struct([("line", pa.int64()), ("text", pa.string()),
-                              ("index", pa.list_(pa.int64())), ("probe", pa.list_(pa.int64()))])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(lines, pa.list_(pa.int64())), pa.array(opened, pa.list_(kind))],
-                ["doc_id", "version", "lines", "open"])
+            for start in range(0, batch.num_rows, _PIECE_ROWS):
+                yield piece(batch.slice(start, _PIECE_ROWS), keys, seen)
+
+    def piece(batch: pa.RecordBatch, keys: _Keys, seen: set[int]) -> pa.RecordBatch:
+        lines, opened = [], []
+        for text in batch.column(1).to_pylist():
+            found = lines_of(text)
+            ids = [None if x is None else _signed(name(x.encode("utf-8", "replace"))) for x in found]
+            lines.append(ids)
+            rows = []
+            for line, x in zip(ids, found):
+                if x is None or line in seen:
+                    continue
+                seen.add(line)
+                index, probe = (np.array(k, np.uint64) for k in keys(x))
+                index, probe = index[marked(shared.value[0], index)], probe[marked(shared.value[0], probe)]
+                if len(index) or len(probe):
+                    rows.append({"line": line, "text": x, "index": index.astype(np.int64), "probe": probe.astype(np.int64)})
+            opened.append(rows)
+        kind = pa.struct([("line", pa.int64()), ("text", pa.string()),
+                          ("index", pa.list_(pa.int64())), ("probe", pa.list_(pa.int64()))])
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(2), pa.array(lines, pa.list_(pa.int64())), pa.array(opened, pa.list_(kind))],
+            ["doc_id", "version", "lines", "open"])
 
     described = materialize(source.mapInArrow(describe, _LINES), "lines")
     opened = described.select(F.explode("open").alias("x")).select("x.*")
@@ -166,8 +171,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = DEFAULT_EDITS, min_chars:
     def without(texts: pd.Series, places: pd.Series) -> pd.Series:
         kept = []
         for text, some in zip(texts, places):
-            gone = set() if some is None else set(some)
-            kept.append("\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone) if gone else text)
+            gone = set() if some is None else set(some)  # rows that lose nothing come without their text
+            kept.append("\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone) if gone else None)
         return pd.Series(kept)
 
     joined = versioned.join(gone, (F.col("doc_id") == F.col("_of")) & (F.col("_version") == F.col("_as")), "left")
@@ -175,7 +180,9 @@ def drop_repeated_lines(docs: DataFrame, edits: int = DEFAULT_EDITS, min_chars:
     return (
         joined.withColumn("n_lines", count.cast("long"))
         .withColumn("n_removed", F.coalesce(F.array_size("_gone"), F.lit(0)).cast("long"))
-        .withColumn("text", without("text", "_gone")).drop("_version", "_of", "_as", "_gone")
+        .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
+            without(F.when(F.col("_gone").isNotNull(), F.col("text")), F.col("_gone"))))
+        .drop("_version", "_of", "_as", "_gone")
     )
 
 

@@ -95,7 +95,7 @@ def _below(number: int) -> Column:
     """Whether a document lies below its source's cut and is no larger than what that cut had to fill."""
     cut = F.col(f"cut{number}")
     ahead = (F.col("_bucket") < cut["bucket"]) | ((F.col("_bucket") == cut["bucket"]) & (F.col("_place") <= cut["place"]))
-    return F.coalesce((F.col("size") <= cut["room"]) & ahead, F.lit(False))
+    return F.coalesce((F.col("size") > 0) & (F.col("size") <= cut["room"]) & ahead, F.lit(False))
 
 
 def _cut(left: DataFrame, plan: DataFrame, number: int) -> DataFrame:
@@ -104,7 +104,7 @@ def _cut(left: DataFrame, plan: DataFrame, number: int) -> DataFrame:
     Documents larger than the need are passed over. ``need`` becomes what the
     cut leaves open, which is less than the first document beyond it.
     """
-    fits = left.where("size <= need").select("source", "_bucket", "_place", "size", "need")
+    fits = left.where("size > 0 and size <= need").select("source", "_bucket", "_place", "size", "need")
     buckets = fits.groupBy("source", "_bucket").agg(F.sum("size").alias("words"), F.first("need").alias("need"))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("_bucket"))
     ends = (

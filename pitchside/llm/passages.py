@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.repeats import marked, repeated_keys
 from pitchside.llm.words import SPACED, Words, shingles, split_words
-from pitchside.session import ship_package
+from pitchside.llm.workers import prepare_workers
 from pitchside.sources.tables import read_table
 
 DEFAULT_WINDOW = 50
@@ -70,9 +70,9 @@ def repeated_windows(docs: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame
     shared = repeated_keys(docs, lambda batch: _anchor_keys(batch, window))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[bytes, int] = {}
         for batch in batches:
             ids, versions = batch.column(0).to_numpy(), batch.column(2).to_numpy()
-            seen: dict[bytes, int] = {}
             for words in split_words(batch.column(1), SPACED):
                 keys, texts, begins, counts = _anchored_runs(words, window)
                 keep = marked(shared.value[0], keys)
@@ -81,7 +81,7 @@ def repeated_windows(docs: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame
                 passages = []
                 for doc, begin, count in zip(owner.tolist(), begins.tolist(), counts.tolist()):
                     passage = words.text(begin, begin + count + window - 1)
-                    # A smaller id in this batch has the same words: that settles it, without a shuffle.
+                    # A smaller id in this task has the same words: that settles it, without a shuffle.
                     same = seen.setdefault(xxhash.xxh3_128_digest(passage), doc) < doc
                     passages.append(None if same else passage)
                 yield pa.RecordBatch.from_arrays([
@@ -164,7 +164,7 @@ def remove_repeats(docs: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     ones are joined by a space. A null text has no words; rows without an id
     are kept whole. Rows that repeat an id are judged each by its own text.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"))
     runs = (
         repeated_windows(docs, window).groupBy(F.col("doc_id").alias("of"), F.col("version").alias("as"))

@@ -1,10 +1,10 @@
 """A positional inverted index of training text, searched for benchmark phrases.
 
-The index is a table of segments, each with the documents of about a megabyte
-of text and, for every word in them, the sorted places where it stands. A
-phrase is found segment by segment: the places of its rarest word, moved back
-by that word's offset, are intersected with those of the next rarest, until
-all words agree. A document lies in one segment, so no search needs a shuffle.
+The index is a table of segments, each with some documents and, for every word
+in them, the sorted places where it stands. A phrase is found segment by
+segment: the places of its rarest word, moved back by that word's offset, are
+intersected with those of the next rarest, until all words agree. A document
+lies in one segment, so no search needs a shuffle.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.words import ALNUM_LOWER, split_words
-from pitchside.session import materialize, ship_package
+from pitchside.llm.workers import prepare_workers
+from pitchside.session import materialize
 from pitchside.sources.tables import read_table
 
 DEFAULT_WINDOW = 10
@@ -37,7 +38,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     Words are runs of letters, digits and non-ASCII characters, A-Z in lower
     case. Null and empty texts are kept as documents without words.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +159,7 @@ def phrase_matches(index: DataFrame, items: DataFrame, window: int = DEFAULT_WIN
     the last not included) and ``item_ids``. Items without an id or words
     match nothing; repeated items count once.
     """
-    ship_package(index.sparkSession)
+    prepare_workers(index.sparkSession)
     passes = []
     for block in _item_blocks(items, block_items):
         shared = index.sparkSession.sparkContext.broadcast(_phrases(block, window))
@@ -203,7 +204,7 @@ def near_matches(index: DataFrame, items: DataFrame, span: int = 2 * DEFAULT_WIN
     The words may come in any order and with others between them, so this also
     finds reworded passages. Each pair is returned once.
     """
-    ship_package(index.sparkSession)
+    prepare_workers(index.sparkSession)
     passes = []
     for block in _item_blocks(items, block_items):
         shared = index.sparkSession.sparkContext.broadcast(_phrases(block, window))

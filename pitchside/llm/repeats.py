@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 DEFAULT_BITS = 27
-_FLUSH_KEYS = 1_000_000
+_FLUSH_KEYS = 400_000
 
 
 def repeated_keys(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]],

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pitchside.llm.components import connected_components
 from pitchside.llm.repeats import marked, repeated_keys
 from pitchside.llm.words import SPACED_LOWER, mix, shingles, split_words
-from pitchside.session import materialize, ship_package
+from pitchside.llm.workers import prepare_workers
+from pitchside.session import materialize
 from pitchside.sources.tables import read_table
 
 DEFAULT_SHINGLE = 5
@@ -33,7 +34,7 @@ DEFAULT_PERCENT = 75
 # Shingles of at least so many documents are indexed in pairs.
 DEFAULT_FREQUENT = 64
 # Nodes of a family that are compared with each other in one task.
-_BLOCK = 2048
+_BLOCK = 1024
 _COUNTED = 2_000_000
 _SIGNED = "doc_id long, n_shingles long, node long, text string, entries array<long>"
 
@@ -98,7 +99,7 @@ def near_duplicates(docs: DataFrame, size: int = DEFAULT_SHINGLE, percent: int =
     ``component_id`` is the smallest id reachable by links. Texts that are null
     or have no word are linked with nothing, nor are rows without an id.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     shared = repeated_keys(docs, lambda batch: shingle_sets(batch.column(1), size), least=(2, frequent))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 _U64 = np.uint64
 _BASE = _U64(0x9E3779B97F4A7C15)
-_SLICE_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 18
 
 
 def _byte_values(is_word, lower: bool) -> np.ndarray:
@@ -64,7 +64,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def split_words(column: pa.Array | pa.ChunkedArray, rule: np.ndarray) -> Iterator[Words]:
-    """Words of every text, a slice of whole texts (about half a megabyte) at a time; null has none."""
+    """Words of every text, a slice of whole texts (about a quarter of a megabyte) at a time; null has none."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
