@@ -121,7 +121,7 @@ def _per90_features(rows: DataFrame, features, group: list[str]) -> DataFrame:
 
 
 def player_style_clusters(matches: DataFrame, k: int = 8, seed: int = 7,
-                          min_minutes: int = 900, max_polish: int = 100) -> DataFrame:
+                          min_minutes: int = 900) -> DataFrame:
     """Eight playing styles from standardised per-90 statistics, as a stable k-means assignment.
 
     MLlib's k-means gives the starting centroids; Lloyd steps then run until no
@@ -143,7 +143,7 @@ def player_style_clusters(matches: DataFrame, k: int = 8, seed: int = 7,
 
     z = materialize(feats.select("player_id", *[standardised(c) for c in STYLE_FEATURES]))
     n_players = z.count()
-    if n_players <= k:
+    if n_players < k:
         # Too few players for k non-empty groups: every player is its own cluster.
         w = Window.orderBy("player_id")
         return z.select("player_id", (F.row_number().over(w) - 1).cast("int").alias("cluster"),
@@ -164,7 +164,7 @@ def player_style_clusters(matches: DataFrame, k: int = 8, seed: int = 7,
             F.col("_best.d").alias("distance"))
 
     assigned = materialize(assign(z, centroids))
-    for _ in range(max_polish):
+    while True:
         means = {r.cluster: [float(r[c]) for c in STYLE_FEATURES] for r in
                  assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in STYLE_FEATURES]).collect()}
         new = [means.get(j, centroids[j]) for j in range(k)]
@@ -253,11 +253,12 @@ def position_examples(matches: DataFrame) -> DataFrame:
         F.sum("minutes").alias("minutes"),
         *[F.sum(c).alias(f"_sum_{c}") for c in COUNTER_COLUMNS])
     clean = groups.where((F.col("pos_min") == F.col("pos_max")) & (F.col("_nulls") == 0)
-                         & F.col("pos_min").isin(*POSITIONS) & (F.col("minutes") > 0))
+                         & F.col("pos_min").isin(*POSITIONS))
+    # Without minutes there is no rate; such players are judged as having done nothing.
+    rate = F.when(F.col("minutes") > 0, F.lit(90.0) / F.col("minutes")).otherwise(0.0)
     return clean.select(
         "player_id", "season", F.col("pos_min").alias("pos"),
-        *[(F.lit(90.0) * F.coalesce(F.col(f"_sum_{c}"), F.lit(0)) / F.col("minutes")).alias(c)
-          for c in COUNTER_COLUMNS])
+        *[(rate * F.coalesce(F.col(f"_sum_{c}"), F.lit(0))).alias(c) for c in COUNTER_COLUMNS])
 
 
 def position_classifier(matches: DataFrame) -> DataFrame:
@@ -281,7 +282,7 @@ def position_classifier(matches: DataFrame) -> DataFrame:
         LogisticRegression(family="multinomial", maxIter=200, regParam=0.001),
     ])
     model = pipeline.fit(train)
-    labels = sorted(POSITIONS)
+    labels = model.stages[0].labels
     scored = model.stages[-1].transform(model.stages[2].transform(model.stages[1].transform(test)))
     mapping = F.array(*[F.lit(x) for x in labels])
     return scored.select("player_id", mapping[F.col("prediction").cast("int")].alias("predicted_pos"))

@@ -179,7 +179,7 @@ def refresh_current_season(spark: SparkSession, roster_pages: DataFrame,
     rows, if any, go in with one dynamic partition overwrite (a single atomic
     commit, which is the whole change in the usual case of refreshing the
     current season); otherwise its partition is emptied. Batch rows of other
-    seasons are appended. Ids continue above the stored maximum.
+    seasons are appended before that. Ids continue above the stored maximum.
     """
     stored = read_fact_table(spark, table)
     top = stored.agg(F.max("id").alias("max_id"), F.max("season").alias("latest")).first()
@@ -192,13 +192,14 @@ def refresh_current_season(spark: SparkSession, roster_pages: DataFrame,
         same = batch.where(F.col("season") == F.lit(latest)) if latest is not None else batch.limit(0)
         other = batch.where(F.col("season").isNull() | (F.col("season") != F.lit(latest))) \
             if latest is not None else batch
+        # What removes stored rows comes last, so a failure before it loses none.
+        if other.limit(1).count():
+            append_matches(other, path)
         if latest is not None:
             if same.limit(1).count():
                 refresh_seasons(same, path)
             else:
                 delete_season(spark, path, latest)
-        if other.limit(1).count():
-            append_matches(other, path)
 
     load.run_load(spark, roster_pages, profile_pages, out, max_seasons=1,
                   start_id=start_id, replace_table=replace)

@@ -45,10 +45,19 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    files, where = _file_system(spark, path)
+    return bool(files.exists(where))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, where = _file_system(spark, path)
+    return bool(files.exists(where) and files.getFileStatus(where).isDirectory())
 
 
 def claim_for_removal(spark: SparkSession, path: str) -> None:

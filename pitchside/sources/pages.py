@@ -32,9 +32,13 @@ LOG_ROW = T.StructType([
     T.StructField("cell_keys", T.ArrayType(T.StringType())),
     T.StructField("cell_values", T.ArrayType(T.StringType())),
     T.StructField("short_row", T.BooleanType()),
+    T.StructField("page_unknown_key", T.BooleanType()),
 ])
 
 LOG_ELEMENT = "player-profile-table"
+_KNOWN = frozenset(LOG_KEYS)
+# The start tag by its full name: longer names that begin alike are other elements.
+_LOG_START = rf"(?i)<{LOG_ELEMENT}(?=[\s/>])"
 
 
 def _quoted_token(onclick: str | None) -> str | None:
@@ -79,6 +83,7 @@ _ROW = re.compile(r"<tr(?:\s[^>]*)?>(.*?)</tr\s*>", re.S | re.I)
 _HEAD_CELL = re.compile(r"<th(?:\s[^>]*)?>(.*?)</th\s*>", re.S | re.I)
 _DATA_CELL = re.compile(r"<td(?:\s[^>]*)?>(.*?)</td\s*>", re.S | re.I)
 _ANY_TAG = re.compile(r"<[^>]*>")
+_QUOTED_END = re.compile(r"""=\s*(?:"[^"]*>[^"]*"|'[^']*>[^']*')""")
 
 
 def _count(pattern: str, text: str) -> int:
@@ -89,7 +94,8 @@ def plain_table_rows(fragment: str) -> list[tuple[list[str], list[str]]] | None:
     """(th texts, td texts) of each row of the log table, if its markup is plain.
 
     Plain means: the table follows the log element's start, every row and
-    cell is closed, and there is no nested table, comment or self-closing tag.
+    cell is closed, and there is no nested table, comment, self-closing tag or
+    attribute that holds a ``>``.
     For such markup this equals walking the element tree; anything else gives
     None and the caller uses the tree.
     """
@@ -102,7 +108,7 @@ def plain_table_rows(fragment: str) -> list[tuple[list[str], list[str]]] | None:
     if end < 0:
         return None
     body = lower[start:end]
-    if (_count(r"<table[\s>]", body) != 1 or "<!--" in body or "/>" in body
+    if (_count(r"<table[\s>]", body) != 1 or "<!--" in body or "/>" in body or _QUOTED_END.search(body)
             or _count(r"<tr[\s>]", body) != _count(r"</tr\s*>", body)
             or _count(r"<td[\s>]", body) != _count(r"</td\s*>", body)
             or _count(r"<th[\s>]", body) != _count(r"</th\s*>", body)):
@@ -134,13 +140,15 @@ def game_log_rows(document: str | None, plain: bool = True) -> list[dict]:
         return []
     try:
         rows = None
-        if plain and document.lstrip().lower().startswith("<" + LOG_ELEMENT):
+        if plain and re.match(_LOG_START, document.lstrip()):
             rows = plain_table_rows(document)
         if rows is None:
             rows = _tree_table_rows(document)
         if len(rows) < 3:
             return []
         headers = [h.lower().strip() for h in rows[0][0]]
+        used = headers[:max(len(cells) for _, cells in rows[2:])]
+        unknown = not _KNOWN.issuperset(used)
         out = []
         for idx, (_, cells) in enumerate(rows[2:]):
             record: dict[str, str] = {}
@@ -152,6 +160,7 @@ def game_log_rows(document: str | None, plain: bool = True) -> list[dict]:
                 "cell_keys": list(record.keys()),
                 "cell_values": list(record.values()),
                 "short_row": len(cells) < len(headers),
+                "page_unknown_key": unknown,
             })
         return out
     except Exception:
@@ -179,15 +188,9 @@ def extract_roster(pages: DataFrame) -> DataFrame:
 
 
 def _log_fragment(page):
-    """The page from its first game-log element on; the rest never leaves the JVM.
-
-    Tag names are case-insensitive; the lower-cased copy is only made for the
-    rare page whose element is not written in lower case.
-    """
-    tag = "<" + LOG_ELEMENT
-    at = F.coalesce(F.nullif(F.locate(tag, page), F.lit(0)),
-                    F.nullif(F.locate(tag, F.lower(page)), F.lit(0)))
-    return F.when(at.isNotNull(), F.substring(page, at, F.lit(1 << 30)))
+    """The page from its first game-log element on; the rest never leaves the JVM."""
+    at = F.regexp_instr(page, F.lit(_LOG_START))
+    return F.when(at > 0, F.substring(page, at, F.length(page)))
 
 
 def page_fragments(pages: DataFrame) -> DataFrame:
@@ -210,22 +213,14 @@ def parse_fragments(fragments: DataFrame) -> DataFrame:
     """Header-keyed match records of the given page fragments (no de-duplication).
 
     ``page_unknown_key`` is true on every record of a page in which some record
-    carries a header outside ``LOG_KEYS``; it is computed on the page's parsed
-    array before it is exploded, so it needs no shuffle.
+    carries a header outside ``LOG_KEYS``; the parser checks the page's headers once.
     """
     ship_package(fragments.sparkSession)
     keep = [c for c in fragments.columns if c != "fragment"]
-    known = F.array(*[F.lit(k) for k in LOG_KEYS])
     parsed = fragments.select(*keep, _game_log_udf(F.col("fragment")).alias("_rows"))
     # inline_outer, then a filter on its output: an inner explode would let the
     # optimizer infer a non-empty filter on the UDF result and evaluate it twice.
-    flagged = parsed.select(
-        *keep,
-        F.exists("_rows", lambda r: F.exists(r.getField("cell_keys"),
-                                             lambda k: ~F.array_contains(known, k)))
-        .alias("page_unknown_key"),
-        F.inline_outer("_rows"),
-    ).where(F.col("row_idx").isNotNull())
+    flagged = parsed.select(*keep, F.inline_outer("_rows")).where(F.col("row_idx").isNotNull())
     return flagged.select(
         *keep, "row_idx",
         F.map_from_arrays("cell_keys", "cell_values").alias("cells"),

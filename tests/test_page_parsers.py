@@ -32,3 +32,24 @@ def test_irregular_markup_falls_back_to_tree(table):
     fragment = "<player-profile-table>" + table + "</player-profile-table>"
     assert P.plain_table_rows(fragment) is None
     assert P.game_log_rows(fragment) == P.game_log_rows(fragment, plain=False)
+
+
+def test_signs_in_attributes_and_longer_element_names(spark):
+    # Markup made up for this test.
+    from pitchside.sources.pages import game_log_rows, page_fragments
+
+    table = ('<table><tr title="a > b"><th>Date</th><th>Opp</th></tr><tr><td>all</td><td></td></tr>'
+             '<tr><td class="x>y"><a title="Home > Away">Aug 1</a></td><td>ABC</td></tr></table>')
+    page = f"<player-profile-table-head><table></table></player-profile-table-head><player-profile-table>{table}</player-profile-table>"
+    fragment = page_fragments(spark.createDataFrame([(1, page)], "capture_id long, html string")).first()["fragment"]
+    assert fragment.startswith("<player-profile-table>")
+    rows = game_log_rows(fragment)
+    assert [r["cell_values"] for r in rows] == [["Aug 1", "ABC"]] and not rows[0]["page_unknown_key"]
+
+
+def test_long_fields_and_empty_lines_of_an_export():
+    from pitchside.sources.exports import status_records
+
+    # An export made up for this test.
+    records = status_records('ID,Player,Status\r\n*1*,"' + "x" * 200_000 + '",FA\r\n\r\n*2*,Ann,\r\n')
+    assert [(r["record_idx"], len(r["player"]), r["status"]) for r in records] == [(0, 200_000, "FA"), (1, 0, ""), (2, 3, "")]

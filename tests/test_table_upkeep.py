@@ -126,3 +126,15 @@ def test_transform_and_in_place_season_delete_agree(spark, odd_dir):
     transform = without_latest_season(read_matches(spark, odd_dir))
     assert sorted(map(tuple, in_place.collect()), key=str) == \
         sorted(map(tuple, transform.collect()), key=str)
+
+
+def test_blank_season_stays_blank(spark, tmp_path):
+    from pitchside.sinks.fact_table import delete_season, read_fact_table, replace_fact_table
+
+    day = dt.date(2021, 9, 1)
+    rows = fact_rows(spark, [dict(id=k, season=s, match_date=day) for k, s in enumerate(["", None, "2021-2022"])])
+    path = str(tmp_path / "fact")
+    replace_fact_table(rows, path)
+    assert {r["id"]: r["season"] for r in read_fact_table(spark, path).collect()} == {0: "", 1: None, 2: "2021-2022"}
+    delete_season(spark, path, "")
+    assert {r["id"] for r in read_fact_table(spark, path).collect()} == {1, 2}
