@@ -3,7 +3,7 @@
 A line within ``edits`` changes of another shares at least one of ``edits + 1``
 segments with it, shifted by no more than the changes allow. So every line is
 indexed under its segments and looks up the substrings at which a segment of a
-slightly shorter line could lie. Pairs that meet are verified by an edit
+slightly shorter line could lie. Lines that meet are verified by an edit
 distance that keeps only the diagonals within reach, as bits of an integer.
 """
 
@@ -27,6 +27,8 @@ from pitchside.sources.tables import read_table
 DEFAULT_EDITS = 2
 DEFAULT_MIN_CHARS = 25
 _PIECE_ROWS = 500
+_BLOCK_LINES = 1024
+_BLOCK_CHARS = 1 << 21
 _LINES = ("doc_id long, version long, lines array<long>, "
           "open array<struct<line: long, text: string, index: array<long>, probe: array<long>>>")
 
@@ -75,12 +77,16 @@ def within_edits(one: str, two: str, edits: int) -> bool:
     """
     if abs(len(one) - len(two)) > edits:
         return False
+    same = _shared_start(one, two)
+    one, two = one[same:], two[same:]
     where: dict[str, int] = {}
-    for k, char in enumerate(one):
+    for k, char in enumerate(one[:edits]):
         where[char] = where.get(char, 0) | (1 << (k + edits))
     band = (1 << (2 * edits + 1)) - 1
     states = [((1 << (d + 1)) - 1) << edits for d in range(edits + 1)]
     for k, char in enumerate(two):
+        for ahead in one[k + edits:k + edits + 1]:
+            where[ahead] = where.get(ahead, 0) | (1 << (k + 2 * edits))
         same = (where.get(char, 0) >> k) & band
         before, fewer = 0, 0
         for d in range(edits + 1):
@@ -92,6 +98,18 @@ def within_edits(one: str, two: str, edits: int) -> bool:
     return bool(states[edits] >> (len(one) - len(two) + edits) & 1)
 
 
+def _shared_start(one: str, two: str) -> int:
+    """How many characters two lines have in common before they first differ."""
+    low, high = 0, min(len(one), len(two))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if one[low:middle] == two[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def drop_repeated_lines(docs: DataFrame, edits: int = DEFAULT_EDITS, min_chars: int = DEFAULT_MIN_CHARS) -> DataFrame:
     """``docs`` with ``text`` less its repeated lines, and ``n_lines`` and ``n_removed``.
 
@@ -150,20 +168,18 @@ def drop_repeated_lines(docs: DataFrame, edits: int = DEFAULT_EDITS, min_chars:
 
     described = materialize(source.mapInArrow(describe, _LINES), "lines")
     opened = described.select(F.explode("open").alias("x")).select("x.*")
-    near = materialize(_near_lines(opened, edits), "near")
     spots = (
         described.select("doc_id", "version", F.posexplode("lines").alias("place", "line")).where("line is not null")
         .withColumn("at", F.struct("doc_id", "place"))
     )
-    firsts = spots.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("times"))
-    both = near.union(near.select("b", "a"))
-    earliest = (
-        both.join(firsts, both["b"] == firsts["line"]).select(F.col("a").alias("line"), "first")
-        .union(firsts.where("times > 1").select("line", "first"))
-        .groupBy(F.col("line").alias("of")).agg(F.min("first").alias("first"))
+    firsts = materialize(spots.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("times")), "firsts")
+    near = materialize(_near_earlier(opened, firsts, edits), "near").distinct().withColumn("near", F.lit(True))
+    repeated = (
+        firsts.join(near, "line", "left").where("near or times > 1")
+        .select(F.col("line").alias("of"), "first", F.coalesce("near", F.lit(False)).alias("near"))
     )
     gone = (
-        spots.join(earliest, F.col("line") == F.col("of")).where("at > first")
+        spots.join(repeated, F.col("line") == F.col("of")).where("near or at > first")
         .groupBy(F.col("doc_id").alias("_of"), F.col("version").alias("_as")).agg(F.collect_set("place").alias("_gone"))
     )
 
@@ -190,24 +206,59 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``a, b`` of different lines within ``edits`` changes."""
-    index = lines.select(F.explode("index").alias("key"), F.col("line").alias("a")).distinct()
-    probe = lines.select(F.explode("probe").alias("key"), F.col("line").alias("b")).distinct()
-    pairs = index.join(probe, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    texts = lines.select("line", "text").dropDuplicates(["line"])
+def _near_earlier(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
+    """Every ``line`` within ``edits`` changes of one that first comes earlier, perhaps more than once.
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            close = [within_edits(x, y, edits) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(close, pa.bool_()))
-
-    return (
-        pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
+    The lines that meet under a key are compared in one place, without writing
+    out their pairs, and a line is done with once an earlier one is found. A key
+    with many lines is split into blocks, and every two blocks meet in a cell.
+    """
+    entries = (
+        lines.select("line", F.length("text").alias("size"), "index", F.explode(F.array_distinct("probe")).alias("key"))
+        .select("key", "line", "size", F.array_contains("index", F.col("key")).alias("indexed"))
+    )
+    # A line looks itself up too, so the looked-up keys include those it is indexed under.
+    keys = (
+        entries.groupBy("key").agg(
+            F.min("line").alias("low"), F.max("line").alias("high"), F.bool_or("indexed").alias("indexed"),
+            F.greatest(F.ceil(F.count("*") / _BLOCK_LINES), F.ceil(F.sum("size") / _BLOCK_CHARS)).alias("blocks"))
+        .where("indexed and low <> high").select("key", "blocks")
+    )
+    met = entries.join(keys, "key").select("key", "line", "indexed", "blocks").distinct()
+    texts = lines.select("line", "text").dropDuplicates(["line"]).join(firsts, "line")
+    block = F.pmod("line", "blocks")
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+                        lambda other: F.struct(F.least("block", other).alias("x"), F.greatest("block", other).alias("y")))
+    groups = (
+        met.join(texts, "line").withColumn("block", block).withColumn("cell", F.explode(cells))
+        .groupBy("key", "cell").agg(F.collect_list(F.struct(
+            F.col("first.doc_id").alias("doc_id"), F.col("first.place").alias("place"),
+            "line", "text", "indexed", "block")).alias("lines"))
+        .select((F.col("cell.x") != F.col("cell.y")).alias("apart"), "lines")
     )
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for k in range(batch.num_rows):
+                rows = [tuple(row.values()) for row in batch.column(1)[k].as_py()]
+                found.update(_preceded(rows, batch.column(0)[k].as_py(), edits))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["line"])
+
+    return groups.mapInArrow(compare, "line long")
+
+
+def _preceded(rows: list[tuple], apart: bool, edits: int) -> Iterator[int]:
+    """Lines of one cell that an earlier one is near to; if ``apart``, only of another block."""
+    rows.sort(key=lambda row: row[:2])
+    for k, (doc_id, place, line, text, indexed, block) in enumerate(rows):
+        for j in range(k):
+            doc, at, _, other, listed, beside = rows[j]
+            if ((indexed or listed) and not (apart and block == beside) and (doc, at) < (doc_id, place)
+                    and within_edits(text, other, edits)):
+                yield line
+                break
+
 
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every stored document without lines that nearly repeat earlier ones."""

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from pitchside.llm import line_dedup
 from pitchside.llm.embedding_dedup import near_vectors
 from pitchside.llm.line_dedup import drop_repeated_lines, within_edits
 from pitchside.llm.passages import remove_repeats
@@ -85,7 +86,9 @@ def test_edit_distance():
         assert within_edits(one, two, edits) == (_distance(one, two) <= edits)
 
 
-def test_lines(docs):
+@pytest.mark.parametrize("block_lines", [1024, 3])
+def test_lines(docs, monkeypatch, block_lines):
+    monkeypatch.setattr(line_dedup, "_BLOCK_LINES", block_lines)
     rows, table = docs
     found = {r["doc_id"]: r for r in drop_repeated_lines(table).collect()}
     seen: list[str] = []
