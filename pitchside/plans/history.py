@@ -17,12 +17,12 @@ from pitchside.operators.conform import screen
 from pitchside.functions.parsing import matchup, resolve_match_date
 from pitchside.plans import load
 from pitchside.plans.maintain import adjust_for_difficulty, stored_copy
-from pitchside.session import claim_for_removal, fresh_path
+from pitchside.plans.snapshots import replace_snapshot
+from pitchside.session import fresh_path, materialize
 from pitchside.sinks.fact_table import (
     append_matches,
-    delete_season,
     read_fact_table,
-    refresh_seasons,
+    replace_fact_table,
 )
 from pitchside.sources import histories, pages
 from pitchside.sources.tables import read_table
@@ -175,31 +175,24 @@ def refresh_current_season(spark: SparkSession, roster_pages: DataFrame,
     """Partial refresh of the stored table at ``table``.
 
     The batch (first listed season of every roster player's capture) is staged
-    and screened first. Then the greatest stored season is replaced: its batch
-    rows, if any, go in with one dynamic partition overwrite (a single atomic
-    commit, which is the whole change in the usual case of refreshing the
-    current season); otherwise its partition is emptied. Batch rows of other
-    seasons are appended before that. Ids continue above the stored maximum.
+    and screened first. Then one new version of the table holds the batch and all
+    stored seasons but the greatest. Ids continue above the stored maximum. That
+    maximum and the season to replace are noted under ``work_base`` before
+    anything else, so a refresh that was stopped can be run again with it.
     """
-    stored = read_fact_table(spark, table)
-    top = stored.agg(F.max("id").alias("max_id"), F.max("season").alias("latest")).first()
+    top = load.durable_step(
+        spark, f"{work_base}/_work/stored",
+        lambda: read_fact_table(spark, table).agg(F.max("id").alias("max_id"), F.max("season").alias("latest"))).first()
     start_id = (top["max_id"] or 0) + 1
-    latest = top["latest"]
     out = load.LoadOutputs(table=table, rejects=f"{work_base}/rejects",
                            audit=f"{work_base}/load_audit", work=f"{work_base}/_work")
 
     def replace(batch: DataFrame, path: str) -> None:
-        same = batch.where(F.col("season") == F.lit(latest)) if latest is not None else batch.limit(0)
-        other = batch.where(F.col("season").isNull() | (F.col("season") != F.lit(latest))) \
-            if latest is not None else batch
-        # What removes stored rows comes last, so a failure before it loses none.
-        if other.limit(1).count():
-            append_matches(other, path)
-        if latest is not None:
-            if same.limit(1).count():
-                refresh_seasons(same, path)
-            else:
-                delete_season(spark, path, latest)
+        # Greater ids come from this batch, if an earlier attempt wrote it but could not say so.
+        kept = read_fact_table(spark, path).where(F.col("id") < start_id)
+        if top["latest"] is not None:
+            kept = kept.where(~F.col("season").eqNullSafe(F.lit(top["latest"])))
+        replace_fact_table(kept.unionByName(batch.select(*FACT_COLUMNS)), path)
 
     load.run_load(spark, roster_pages, profile_pages, out, max_seasons=1,
                   start_id=start_id, replace_table=replace)
@@ -239,12 +232,8 @@ def load_nested_histories(spark: SparkSession, dumps: DataFrame, roster_pages: D
     """Append accepted records of saved histories to the stored table at ``table``."""
     roster_df = load.roster_of(roster_pages)
     screened = nested_history_records(dumps, roster_df)
-    staged_path = rejects_path + "_staged"
-    claim_for_removal(spark, staged_path)
-    screened.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    claim_for_removal(spark, rejects_path)
-    load.rejects(staged).write.mode("overwrite").parquet(rejects_path)
+    staged = materialize(screened, "nested_staged")
+    replace_snapshot(load.rejects(staged), rejects_path)
     max_id = read_fact_table(spark, table).agg(F.max("id")).first()[0] or 0
     batch = load.fact_rows(load.assign_match_ids(
         staged.where(F.col("reject_reason").isNull()), max_id + 1))

@@ -9,7 +9,8 @@ from pitchside.operators import schedule, status
 from pitchside.operators.adjust import DEFAULT_THRESHOLD, situation_baselines
 from pitchside.operators.reports import keyed_baselines, latest_season, with_fresh_adjustment
 from pitchside.plans.joins import small_side
-from pitchside.session import claim_for_removal, fresh_path
+from pitchside.session import fresh_path
+from pitchside.sinks.versions import current_version, next_version
 from pitchside.sources.exports import read_player_status
 from pitchside.sources.feeds import read_fixtures, read_teams
 from pitchside.sources.tables import read_matches, read_table
@@ -17,8 +18,7 @@ from pitchside.sources.tables import read_matches, read_table
 
 def replace_snapshot(df: DataFrame, path: str) -> None:
     """Replace a whole snapshot table (an empty input gives an empty table)."""
-    claim_for_removal(df.sparkSession, path)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(next_version(df.sparkSession, path))
 
 
 def load_schedule(team_feeds: DataFrame, overrides: DataFrame, fixture_feeds: DataFrame,
@@ -57,13 +57,13 @@ def read_player_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_schedule_job(spark: SparkSession, source_dir: str) -> DataFrame:
     path = fresh_path(spark, "fixtures")
     load_schedule(*_feeds(spark, source_dir), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(current_version(spark, path))
 
 
 def load_player_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
     path = fresh_path(spark, "players")
     load_player_status(read_table(spark, source_dir, "status_exports"), path)
-    return spark.read.schema("player string, status string").parquet(path)
+    return spark.read.schema("player string, status string").parquet(current_version(spark, path))
 
 
 def blank_double_gameweeks_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,19 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-# Locations this process created; only data under them may be replaced or deleted.
-_OWNED: set[str] = set()
-
-
-def _norm(path: str) -> str:
-    return path.rstrip("/")
-
-
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused location under the shared folder for one job's output."""
-    path = f"{shared_dir(spark)}/pitchside/{label}-{uuid.uuid4().hex[:12]}"
-    _OWNED.add(_norm(path))
-    return path
+    return f"{shared_dir(spark)}/pitchside/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -60,22 +50,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(files.exists(where) and files.getFileStatus(where).isDirectory())
 
 
-def claim_for_removal(spark: SparkSession, path: str) -> None:
-    """Allow a write that may remove data at ``path``, or refuse.
-
-    Replacing or deleting is allowed only where this process created the
-    location (it is new, or lies under a location made by ``fresh_path``);
-    data that existed before the run is never removed.
-    """
-    target = _norm(path)
-    if any(target == root or target.startswith(root + "/") for root in _OWNED):
-        return
-    if not path_exists(spark, target):
-        _OWNED.add(target)
-        return
-    raise PermissionError(
-        f"refusing to replace or delete existing data at {path}; write to a new location"
-    )
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly under ``path``; none if it doesn't exist."""
+    files, where = _file_system(spark, path)
+    return [found.getPath().getName() for found in files.listStatus(where)] if files.exists(where) else []
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:

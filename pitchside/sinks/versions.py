@@ -1,0 +1,35 @@
+"""Stored tables that are replaced as a whole, one version after the other.
+
+Every write goes to a new folder under the table's location and counts once
+Spark has put its commit marker there. Readers take the newest such version, so
+a write that fails changes nothing for them, and any process can replace a table
+that another one wrote. Nothing is deleted: older versions stay until whoever
+runs the tables removes them. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+from pitchside.session import folder_names, path_exists
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return sorted(name for name in folder_names(spark, path) if name.startswith("version-"))
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Where to read the table at ``path``; ``path`` itself if it holds files without versions."""
+    for name in reversed(_versions(spark, path)):
+        if path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            return f"{path}/{name}"
+    return path
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """A new folder to write the next version of the table at ``path`` to."""
+    last = _versions(spark, path)[-1:]
+    number = int(last[0].split("-")[1]) + 1 if last else 1
+    return f"{path}/version-{number:010d}-{uuid.uuid4().hex[:8]}"

@@ -72,22 +72,58 @@ def test_adjust_refuses_to_overwrite_its_input(spark, tmp_path):
         maintain.adjust_for_difficulty(spark, str(tmp_path / "a"), str(tmp_path / "a") + "/")
 
 
-def test_existing_data_is_never_removed(spark, tmp_path):
-    import pytest
-
-    from pitchside.sinks.fact_table import delete_season
+def test_tables_of_other_writers_are_replaced_without_removing_them(spark, tmp_path):
     from pitchside.plans.snapshots import replace_snapshot
+    from pitchside.sinks.fact_table import append_matches, delete_season
+    from pitchside.sinks.versions import current_version
 
+    day = dt.date(2021, 9, 1)
     existing = str(tmp_path / "existing")
-    spark.range(3).write.parquet(existing)
-    df = fact_rows(spark, [dict(season="2021-2022", match_date=dt.date(2021, 9, 1))])
-    with pytest.raises(PermissionError):
-        replace_fact_table(df, existing)
-    with pytest.raises(PermissionError):
-        delete_season(spark, existing, "2021-2022")
-    with pytest.raises(PermissionError):
-        replace_snapshot(spark.range(1), existing)
-    assert spark.read.parquet(existing).count() == 3
+    fact_rows(spark, [dict(id=k, season=s, match_date=day) for k, s in enumerate(["2020-2021", "2021-2022"])]).write.parquet(existing)
+    ids = lambda: sorted(r.id for r in read_fact_table(spark, existing).collect())
+    delete_season(spark, existing, "2021-2022")
+    assert ids() == [0]
+    append_matches(fact_rows(spark, [dict(id=5, season="2022-2023", match_date=day)]), existing)
+    assert ids() == [0, 5]
+    replace_fact_table(read_fact_table(spark, existing).where("id = 5"), existing)
+    assert ids() == [5]
+    assert spark.read.parquet(f"{existing}/part-*").count() == 2
+
+    plain = str(tmp_path / "plain")
+    spark.range(3).write.parquet(plain)
+    replace_snapshot(spark.range(1), plain)
+    assert spark.read.parquet(current_version(spark, plain)).count() == 1
+
+
+def test_unfinished_versions_are_not_read(spark, tmp_path):
+    from pitchside.sinks.versions import current_version, next_version
+
+    table = str(tmp_path / "t")
+    replace_fact_table(fact_rows(spark, [dict(id=1, season="2021-2022", match_date=dt.date(2021, 9, 1))]), table)
+    complete = current_version(spark, table)
+    spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(next_version(spark, table))
+    assert current_version(spark, table) == complete
+    assert [r.id for r in read_fact_table(spark, table).collect()] == [1]
+
+
+def test_refresh_can_be_run_again_after_its_write(spark, sf0001, tmp_path, monkeypatch):
+    import pytest
+
+    table = maintain.stored_copy(spark, sf0001, "player_match")
+    inputs = [read_table(spark, sf0001, name) for name in ("roster_pages", "profile_pages")]
+
+    def stopped(matches, path):
+        replace_fact_table(matches, path)
+        raise KeyboardInterrupt
+
+    rows = lambda: sorted(map(tuple, read_fact_table(spark, table).collect()), key=str)
+    with monkeypatch.context() as patch:
+        patch.setattr(history, "replace_fact_table", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            history.refresh_current_season(spark, *inputs, table, str(tmp_path / "work"))
+    once = rows()
+    history.refresh_current_season(spark, *inputs, table, str(tmp_path / "work"))
+    assert rows() == once
 
 
 def test_refresh_seasons_replaces_only_batch_seasons(spark, tmp_path):
