@@ -65,7 +65,8 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = fresh_path(spark, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # With its schema known, the table is opened without a job that reads a file's footer.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[int] = set()
