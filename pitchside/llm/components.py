@@ -23,30 +23,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = materialize(links, "links")
-    state = _state(links)
-    while True:
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    while not _finished(links):
+        least = _both(links).groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = (
-            both.where("b > a").join(least, "a")
+            _both(links).where("b > a").join(least, "a")
             .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         )
         large = materialize(large, "links")
-        least = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(least, "a")
+        small = large.join(large.groupBy("a").agg(F.min("b").alias("low")), "a")
         links = materialize(
-            small.select("a", F.col("low").alias("b"))
-            .union(small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct(),
-            "links",
-        )
-        before, state = state, _state(links)
-        if state == before:
-            break
+            small.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b")).where("a <> b").distinct(), "links")
     roots = links.select(F.col("b").alias("id")).distinct().withColumn("component_id", F.col("id"))
     return links.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(roots)
 
 
-def _state(links: DataFrame) -> tuple:
-    """Count and checksum of the links; rounds end when they no longer change."""
-    row = links.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")).first()
-    return row["n"], row["sum"]
+def _both(links: DataFrame) -> DataFrame:
+    """Every link in both directions, from one scan."""
+    return links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+
+
+def _finished(links: DataFrame) -> bool:
+    """Whether each id is linked either to smaller ids, and then to one only, or to larger ones."""
+    ids = _both(links).groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+    return ids.where("low < a and n > 1").agg(F.count("*")).first()[0] == 0
