@@ -1,14 +1,17 @@
-"""Remove lines that nearly repeat an earlier line, by a segment-partition edit join.
+"""Remove lines that repeat an earlier line, exactly or nearly, by a segment-partition edit join.
 
 A line within ``edits`` changes of another shares at least one of ``edits + 1``
 segments with it, shifted by no more than the changes allow. So every line is
 indexed under its segments and looks up the substrings at which a segment of a
 slightly shorter line could lie. Lines that meet are verified by an edit
 distance that keeps only the diagonals within reach, as bits of an integer.
+A few changes turn a short line into quite another one, so short lines are
+indexed whole and only meet their exact repeats.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -58,13 +61,14 @@ def _places(length: int, edits: int) -> tuple[list, list]:
 class _Keys:
     """Index and lookup keys of lines; the places are worked out once a length."""
 
-    def __init__(self, edits: int):
-        self.edits, self.known = edits, {}
+    def __init__(self, edits: int, min_chars: int):
+        self.edits, self.min_chars, self.known = edits, min_chars, {}
 
     def __call__(self, line: str) -> tuple[list[int], list[int]]:
         places = self.known.get(len(line))
         if places is None:
-            places = self.known[len(line)] = _places(len(line), self.edits)
+            whole = [(0, 0, len(line))], []
+            places = self.known[len(line)] = _places(len(line), self.edits) if len(line) >= self.min_chars else whole
         name = xxhash.xxh3_64_intdigest
         return tuple([name(line[a:b].encode("utf-8", "replace"), seed) for seed, a, b in some] for some in places)
 
@@ -115,7 +119,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = DEFAULT_EDITS, min_chars:
 
     A line is removed if an earlier one, by ``doc_id`` and then by place, is
     within ``edits`` changes of it, white space at the ends aside. Lines shorter
-    than ``min_chars`` stay. Null texts stay null, with no lines; rows without
+    than ``min_chars`` are only removed if an earlier one is the same, and blank
+    lines stay. Null texts stay null, with no lines; rows without
     an id are kept as they are. Other columns are passed on, but for
     ``n_lines`` and ``n_removed``, which are replaced.
     """
@@ -125,21 +130,20 @@ def drop_repeated_lines(docs: DataFrame, edits: int = DEFAULT_EDITS, min_chars:
     source = versioned.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", "_version")
     name = xxhash.xxh3_64_intdigest
 
-    def lines_of(text: str | None) -> list[str | None]:
-        found = [] if text is None else [x.strip() for x in text.split("\n")]
-        return [x if len(x) >= min_chars else None for x in found]
+    def lines_of(text: str | None) -> list[str]:
+        return [] if text is None else [x.strip() for x in text.split("\n")]
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        keys = _Keys(edits)
+        keys = _Keys(edits, min_chars)
         for start in range(0, batch.num_rows, _PIECE_ROWS):
             texts = batch.column(1).slice(start, _PIECE_ROWS).to_pylist()
-            new = {x for text in texts for x in lines_of(text) if x}
-            yield np.array([k for x in new for k in {*chain(*keys(x))}], np.uint64)
+            times = Counter(x for text in texts for x in lines_of(text) if x)
+            yield np.array([k for x, n in times.items() for k in [*{*chain(*keys(x))}] * min(n, 2)], np.uint64)
 
     shared = repeated_keys(source, keys_of)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, seen = _Keys(edits), set()
+        keys, seen = _Keys(edits, min_chars), set()
         for batch in batches:
             for start in range(0, batch.num_rows, _PIECE_ROWS):
                 yield piece(batch.slice(start, _PIECE_ROWS), keys, seen)
@@ -147,18 +151,20 @@ def drop_repeated_lines(docs: DataFrame, edits: int = DEFAULT_EDITS, min_chars:
     def piece(batch: pa.RecordBatch, keys: _Keys, seen: set[int]) -> pa.RecordBatch:
         lines, opened = [], []
         for text in batch.column(1).to_pylist():
-            found = lines_of(text)
-            ids = [None if x is None else _signed(name(x.encode("utf-8", "replace"))) for x in found]
+            ids, rows = [], []
+            for x in lines_of(text):
+                line = _signed(name(x.encode("utf-8", "replace"))) if x else None
+                if x and line not in seen:
+                    index, probe = (np.array(k, np.uint64) for k in keys(x))
+                    index, probe = index[marked(shared.value[0], index)], probe[marked(shared.value[0], probe)]
+                    if not len(index) and not len(probe):
+                        line = None  # no other line shares a key with it, so it has no repeats either
+                    else:
+                        seen.add(line)
+                        if len(x) >= min_chars:
+                            rows.append({"line": line, "text": x, "index": index.astype(np.int64), "probe": probe.astype(np.int64)})
+                ids.append(line)
             lines.append(ids)
-            rows = []
-            for line, x in zip(ids, found):
-                if x is None or line in seen:
-                    continue
-                seen.add(line)
-                index, probe = (np.array(k, np.uint64) for k in keys(x))
-                index, probe = index[marked(shared.value[0], index)], probe[marked(shared.value[0], probe)]
-                if len(index) or len(probe):
-                    rows.append({"line": line, "text": x, "index": index.astype(np.int64), "probe": probe.astype(np.int64)})
             opened.append(rows)
         kind = pa.struct([("line", pa.int64()), ("text", pa.string()),
                           ("index", pa.list_(pa.int64())), ("probe", pa.list_(pa.int64()))])
@@ -261,6 +267,6 @@ def _preceded(rows: list[tuple], apart: bool, edits: int) -> Iterator[int]:
 
 
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every stored document without lines that nearly repeat earlier ones."""
+    """What is left of every stored document without lines that repeat earlier ones, exactly or nearly."""
     kept = drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -92,14 +92,17 @@ def test_lines(docs, monkeypatch, block_lines):
     rows, table = docs
     found = {r["doc_id"]: r for r in drop_repeated_lines(table).collect()}
     seen: list[str] = []
+    short: set[str] = set()
     removed = 0
     for doc, text, *_ in rows:
         kept = []
         for line in [] if text is None else text.split("\n"):
             bare = line.strip()
-            again = len(bare) >= 25 and any(within_edits(bare, x, 2) for x in seen)
+            again = any(within_edits(bare, x, 2) for x in seen) if len(bare) >= 25 else bare in short
             if len(bare) >= 25:
                 seen.append(bare)
+            elif bare:
+                short.add(bare)
             if not again:
                 kept.append(line)
             removed += again
@@ -127,6 +130,13 @@ def test_vectors(spark):
     assert all((found[k]["n_links"], found[k]["component_id"], found[k]["kept"]) == (0, k, True) for k, _ in rows[903:])
 
 
+def test_short_lines(spark):
+    texts = ["Menu\nfirst", " Menu \n\nMenus\nsecond\n\n}", "third\n}\nthird", "Menu"]
+    found = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in found} == {
+        0: ("Menu\nfirst", 2, 0), 1: ("\nMenus\nsecond\n\n}", 6, 1), 2: ("third", 3, 2), 3: ("", 1, 1)}
+
+
 @pytest.mark.parametrize("operator", [remove_repeats, near_duplicates, drop_repeated_lines])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
