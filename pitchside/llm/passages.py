@@ -3,8 +3,10 @@
 A passage of ``window`` words always holds an anchor: the run of a few words
 with the smallest hash in it. Suffixes are taken at the anchors only and
 partitioned by the words they begin with, so equal passages meet in one group.
-Anchors that occur in a single document are skipped. A task packs groups until
-they fill its memory, and builds their tree level by level: suffixes get equal
+Anchors that occur in a single document are skipped. Those with more suffixes
+than a task can hold are extended, by the words before and after them, to whole
+passages, which are compared by their hash. A task packs groups until they fill
+its memory, and builds their tree level by level: suffixes get equal
 names at depth 2, 4, 8, ... exactly if they run through the same node. Nodes
 ``window`` words deep with several documents below them are the repeats.
 """
@@ -28,6 +30,7 @@ DEFAULT_WINDOW = 50
 _ANCHOR = 8
 _TREE_WORDS = 700_000
 _PIECE_ROWS = 500
+_SEEN_WINDOWS = 500_000
 _SUFFIXES = "anchor long, doc_id long, version long, start int, windows int, passage string"
 _REPEATS = "doc_id long, version long, start int, windows int"
 
@@ -57,7 +60,9 @@ def _anchor_keys(batch: pa.RecordBatch, window: int) -> Iterator[np.ndarray]:
         keys, texts, _, _ = _anchored_runs(words, window)
         order = np.lexsort((keys, texts))
         keys, texts = keys[order], texts[order]
-        yield keys[np.concatenate([keys[:1] == keys[:1], (keys[1:] != keys[:-1]) | (texts[1:] != texts[:-1])])]
+        new = np.concatenate([keys[:1] == keys[:1], (keys[1:] != keys[:-1]) | (texts[1:] != texts[:-1])])
+        # Further suffixes of a text are counted apart, so that they don't make up a second document.
+        yield np.where(new, keys, ~keys)
 
 
 def repeated_windows(docs: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
@@ -66,11 +71,26 @@ def repeated_windows(docs: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame
     ``docs`` has ``doc_id``, ``version`` (a hash of the text) and ``text``. One
     row a run: ``start`` is the first window's first word, ``windows`` their number.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", "text", "version")
-    shared = repeated_keys(docs, lambda batch: _anchor_keys(batch, window))
+    found = _suffixes(docs.where("doc_id is not null").select("doc_id", "text", "version"), window)
+    # Settled rows need no group; their start spreads them.
+    group = F.when(F.col("passage").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
+    grouped = found.withColumn("anchor", group).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    return grouped.mapInArrow(lambda batches: _repeats(batches, window), _REPEATS)
+
+
+def _suffixes(docs: DataFrame, window: int) -> DataFrame:
+    """Suffixes at anchors that several documents have, under the key of their group.
+
+    A null ``passage`` is settled: a smaller id has it too. One that starts with
+    a space is the rest of a hash: its group is a single window.
+    """
+    # The longest suffix has all windows around its anchor.
+    most = max(2, _TREE_WORDS // (2 * window - min(_ANCHOR, window)))
+    shared = repeated_keys(docs, lambda batch: _anchor_keys(batch, window), least=(2, most))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, int] = {}
+        seen_windows: dict[int, int] = {}
         for batch in batches:
             ids, versions = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for words in split_words(batch.column(1), SPACED):
@@ -78,23 +98,46 @@ def repeated_windows(docs: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame
                 keep = marked(shared.value[0], keys)
                 keys, texts, begins, counts = keys[keep], texts[keep], begins[keep], counts[keep]
                 owner = ids[words.row + texts]
-                passages = []
-                for doc, begin, count in zip(owner.tolist(), begins.tolist(), counts.tolist()):
+                large = marked(shared.value[1], keys) | marked(shared.value[1], ~keys)
+                rows = []
+                for k, (key, doc, begin, count) in enumerate(zip(
+                        keys.astype(np.int64).tolist(), owner.tolist(), begins.tolist(), counts.tolist())):
                     passage = words.text(begin, begin + count + window - 1)
                     # A smaller id in this task has the same words: that settles it, without a shuffle.
-                    same = seen.setdefault(xxhash.xxh3_128_digest(passage), doc) < doc
-                    passages.append(None if same else passage)
+                    if seen.setdefault(xxhash.xxh3_128_digest(passage), doc) < doc:
+                        rows.append((k, key, 0, count, None))
+                    elif large[k]:
+                        rows += [(k, *row) for row in _single_windows(passage, doc, window, seen_windows)]
+                    else:
+                        rows.append((k, key, 0, count, passage))
+                of, anchors, shifts, sizes, passages = zip(*rows) if rows else [()] * 5
+                of = np.array(of, np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(keys.astype(np.int64)), pa.array(owner), pa.array(versions[words.row + texts]),
-                    pa.array((begins - words.first[texts]).astype(np.int32)), pa.array(counts.astype(np.int32)),
-                    pa.array(passages, pa.binary()).cast(pa.string()),
+                    pa.array(anchors, pa.int64()), pa.array(owner[of]), pa.array(versions[words.row + texts[of]]),
+                    pa.array((begins - words.first[texts])[of] + np.array(shifts, np.int64)).cast(pa.int32()),
+                    pa.array(sizes, pa.int32()), pa.array(passages, pa.binary()).cast(pa.string()),
                 ], ["anchor", "doc_id", "version", "start", "windows", "passage"])
 
-    found = docs.mapInArrow(suffixes, _SUFFIXES)
-    # Settled rows need no group; their start spreads them.
-    group = F.when(F.col("passage").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
-    grouped = found.withColumn("anchor", group).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-    return grouped.mapInArrow(lambda batches: _repeats(batches, window), _REPEATS)
+    return docs.mapInArrow(suffixes, _SUFFIXES)
+
+
+def _single_windows(passage: bytes, doc: int, window: int, seen: dict[int, int]) -> list[tuple]:
+    """Key, place, number and rest of the hash of each window; settled ones in a row are put together."""
+    if len(seen) >= _SEEN_WINDOWS:
+        seen.clear()  # what isn't settled here is settled in its group
+    rows: list[tuple] = []
+    words = passage.split()
+    for k in range(len(words) - window + 1):
+        name = xxhash.xxh3_128_intdigest(b" ".join(words[k:k + window]))
+        if seen.get(name, doc) < doc:
+            if rows and rows[-1][3] is None:
+                rows[-1] = (0, rows[-1][1], rows[-1][2] + 1, None)
+            else:
+                rows.append((0, k, 1, None))
+        else:
+            seen[name] = doc
+            rows.append(((name >> 64) - (1 << 63), k, 1, b" %x" % (name & ((1 << 64) - 1))))
+    return rows
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -115,6 +158,8 @@ def _repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             if passage is None or seen.setdefault(passage, doc) < doc:
                 settled.append((doc, version, start, windows))
                 continue
+            if passage.startswith(" "):
+                continue  # the smallest id with this window
             held.append((doc, version, start, windows, passage))
             size += windows + window - 1
         if settled:

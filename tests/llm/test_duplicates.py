@@ -5,8 +5,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pitchside.llm import line_dedup
+from pitchside.llm import line_dedup, passages
 from pitchside.llm.embedding_dedup import near_vectors
 from pitchside.llm.line_dedup import drop_repeated_lines, within_edits
 from pitchside.llm.passages import remove_repeats
@@ -20,7 +21,9 @@ def docs(spark):
     return rows, spark.createDataFrame(rows + [(None, "no id at all", None, None, None)], SCHEMA).repartition(6)
 
 
-def test_passages(docs):
+@pytest.mark.parametrize("tree_words", [700_000, 300])
+def test_passages(docs, monkeypatch, tree_words):
+    monkeypatch.setattr(passages, "_TREE_WORDS", tree_words)
     rows, table = docs
     words = {r[0]: re.findall(r"[^\x20\x09-\x0D]+", r[1] or "") for r in rows}
     first: dict[tuple, int] = {}
@@ -38,6 +41,16 @@ def test_passages(docs):
     assert removed > 1000
 
 
+def test_common_line_in_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_TREE_WORDS", 2000)
+    rng = random.Random(8)
+    other = lambda: " ".join(str(rng.randrange(10**6)) for _ in range(60))
+    texts = [f"{other()}\na line of ten words that all of them have\n{other()}" for _ in range(200)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("version", F.xxhash64("text"))
+    groups = passages._suffixes(table, 50).where("passage is not null").groupBy("anchor").count()
+    assert groups.agg(F.max("count")).first()[0] * 92 <= 2000
+
+
 def _linked(ids, similar):
     part = {k: k for k in ids}
     for a in ids:
