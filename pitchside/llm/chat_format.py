@@ -13,33 +13,34 @@ from pyspark.sql import functions as F
 from pitchside.sources.tables import read_table
 
 SYSTEM = "system"
-# A longer dialogue becomes several examples that follow on each other.
-DEFAULT_PART_TURNS = 512
+# Turns are gathered in stretches first, so that a long dialogue isn't sorted and measured turn by turn in one task.
+_STRETCH_TURNS = 512
 
 
-def rotate_perspectives(turns: DataFrame, part_turns: int = DEFAULT_PART_TURNS) -> DataFrame:
+def rotate_perspectives(turns: DataFrame) -> DataFrame:
     """One row for each participant of each dialogue in ``turns(conv_id, turn, role, text)``.
 
-    ``role`` names the speaker. Columns: ``conv_id``, ``part``, ``speaker`` (the
+    ``role`` names the speaker. Columns: ``conv_id``, ``speaker`` (the
     assistant here), ``messages`` (role, name, content, and ``train``: whether it is
-    to be learned), ``text`` (the rendered dialogue) and ``mask`` (begin and end, in
+    to be learned), ``text`` (the whole rendered dialogue) and ``mask`` (begin and end, in
     characters of ``text``, of what is to be learned: content and end mark).
 
     Turns are ordered by ``turn``, then speaker and text, nulls first; repeated
     rows count once. A null speaker is a user without a name, a null text is
     empty. Rows without ``conv_id`` belong to no dialogue and are left out, as
-    are dialogues with nobody but the system. ``part`` numbers the examples of a
-    dialogue with turn numbers of ``part_turns`` or more; a speaker has an
-    example only of the parts in which they speak.
+    are dialogues with nobody but the system.
     """
     turns = (
         turns.where("conv_id is not null").select("conv_id", "turn", "role", "text").distinct()
-        .withColumn("part", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)))
+        .withColumn("stretch", F.floor(F.col("turn") / _STRETCH_TURNS))
     )
-    dialogues = turns.groupBy("conv_id", "part").agg(
+    stretches = turns.groupBy("conv_id", "stretch").agg(
         F.array_sort(F.collect_list(F.struct("turn", "role", F.coalesce("text", F.lit("")).alias("text")))).alias("said"),
-        F.array_sort(F.collect_set(F.when(F.col("role") != SYSTEM, F.col("role")))).alias("speakers"))
-    each = dialogues.select("conv_id", "part", F.explode("speakers").alias("speaker"), "said")
+        F.collect_set(F.when(F.col("role") != SYSTEM, F.col("role"))).alias("speakers"))
+    dialogues = stretches.groupBy("conv_id").agg(
+        F.array_sort(F.collect_list(F.struct("stretch", "said")))["said"].alias("said"),
+        F.array_distinct(F.flatten(F.collect_list("speakers"))).alias("speakers"))
+    each = dialogues.select("conv_id", F.explode("speakers").alias("speaker"), "said")
 
     def message(turn):
         own = F.coalesce(turn["role"] == F.col("speaker"), F.lit(False))
@@ -60,10 +61,15 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = DEFAULT_PART_TURNS)
         span = F.array(F.struct(begin.alias("begin"), stop.alias("end")))
         return F.struct(stop.alias("at"), F.when(m["train"], F.concat(state["mask"], span)).otherwise(state["mask"]).alias("mask"))
 
+    def extend_stretch(state, messages):
+        inner = F.aggregate(messages, F.struct(state["at"].alias("at"), empty["mask"].alias("mask")), extend)
+        return F.struct(inner["at"].alias("at"), F.concat(state["mask"], inner["mask"]).alias("mask"))
+
     return (
-        each.withColumn("messages", F.transform("said", message)).drop("said")
+        each.withColumn("said", F.transform("said", lambda stretch: F.transform(stretch, message)))
+        .withColumn("messages", F.flatten("said"))
         .withColumn("text", F.array_join(F.transform("messages", lambda m: F.concat(head(m), m["content"], F.lit(end))), ""))
-        .withColumn("mask", F.aggregate("messages", empty, extend)["mask"])
+        .withColumn("mask", F.aggregate("said", empty, extend_stretch)["mask"]).drop("said")
     )
 
 
