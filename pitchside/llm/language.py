@@ -50,7 +50,8 @@ def fit_languages(labelled: DataFrame, sample_rows: int = DEFAULT_SAMPLE_ROWS,
     language or text are passed over.
     """
     known = labelled.where("lang is not null and text is not null").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    different = known.select("lang", F.xxhash64("text").alias("name")).distinct()  # copies are drawn together
+    counts = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     if not counts:
         return {}
     share = F.create_map(*[x for lang, n in counts.items() for x in (F.lit(lang), F.lit(min(1.0, sample_rows / n)))])
