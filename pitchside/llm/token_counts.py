@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.workers import prepare_workers
 from pitchside.plans.joins import small_side
-from pitchside.session import materialize, path_exists, shared_dir
+from pitchside.session import fresh_path, materialize, path_exists
 from pitchside.sources.tables import read_table
 
 DEFAULT_LIMIT = 1024
@@ -143,8 +143,8 @@ def _cut(text: str) -> Iterator[list[str]]:
         start = end
 
 
-def token_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Token counts of all stored documents; later runs find them in the shared folder."""
+def token_counts_job(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Token counts of all stored documents. Give a ``store`` to use and extend; without one, every text is encoded."""
     return count_tokens(read_table(spark, folder, "documents"),
                         os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
-                        f"{shared_dir(spark)}/pitchside/token-counts")
+                        store or fresh_path(spark, "token-counts"))
