@@ -51,6 +51,10 @@ TIERS = (
 _MEASURES = (("fpts", "fpts"), ("ghost_fpts", "ghost"))
 
 
+CELL_SCHEMA = ("season string, opp string, pos string, venue string, n long, "
+               "sum_fpts double, cnt_fpts long, sum_ghost double, cnt_ghost long")
+
+
 def _mean(sum_col: Column, cnt_col: Column) -> Column:
     return F.when(cnt_col > 0, sum_col / cnt_col)
 
@@ -153,6 +157,11 @@ def _tiered_cells(cells: DataFrame, group_keys: tuple[str, ...], threshold: int)
     )
 
 
+def tiered_cells(cells: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Baselines of every situation, from cells that may have been counted apart from each other."""
+    return _tiered_cells(cells, SITUATION_KEYS, threshold)
+
+
 def _fold_text(value: str | None) -> str | None:
     """Case-fold and drop combining marks from the canonical decomposition."""
     if value is None:
@@ -230,26 +239,37 @@ def adjusted_points(matches: DataFrame, threshold: int = DEFAULT_THRESHOLD,
     )
 
 
-def adjust_table(matches: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def _fresh_values() -> dict[str, Column]:
+    """Adjusted columns of rows joined to their baselines; rows missing a key keep their stored values."""
+    fresh = {
+        "adjusted_fpts": F.col("fpts") - F.col("group_avg_fpts") + F.col("season_avg_fpts"),
+        "adjusted_ghost_fpts": F.col("ghost_fpts") - F.col("group_avg_ghost_fpts") + F.col("season_avg_ghost_fpts"),
+    }
+    return {name: F.when(fully_keyed(), round2_half_even(value)).otherwise(F.col(name)) for name, value in fresh.items()}
+
+
+def changed_by_adjustment(matches: DataFrame, base: DataFrame) -> DataFrame:
+    """Rows whose stored adjusted values differ from those that the baselines ``base`` give."""
+    same = F.lit(True)
+    for name, value in _fresh_values().items():
+        same = same & value.eqNullSafe(F.col(name))
+    return matches.join(base, on=list(SITUATION_KEYS), how="left").where(~same)
+
+
+def adjust_table(matches: DataFrame, threshold: int = DEFAULT_THRESHOLD, base: DataFrame | None = None) -> DataFrame:
     """The whole fact table with freshly adjusted columns.
 
     Rows missing a situation key find no baseline in the (broadcast) left join
     and keep their stored adjusted values; every other column is unchanged.
     Always computed over all seasons, because the opponent-wide tier spans
-    them. One scan of the fact rows besides the one that builds the baselines.
+    them. One scan of the fact rows besides the one that builds the baselines,
+    which ``base`` may pass in if ``matches`` are only some of the rows.
     """
-    base = small_side(baseline_cells(matches, threshold, None).where(fully_keyed()))
+    if base is None:
+        base = small_side(baseline_cells(matches, threshold, None).where(fully_keyed()))
     joined = matches.join(base, on=list(SITUATION_KEYS), how="left")
-    keyed = fully_keyed()
-    fresh = {
-        "adjusted_fpts": round2_half_even(
-            F.col("fpts") - F.col("group_avg_fpts") + F.col("season_avg_fpts")),
-        "adjusted_ghost_fpts": round2_half_even(
-            F.col("ghost_fpts") - F.col("group_avg_ghost_fpts") + F.col("season_avg_ghost_fpts")),
-    }
-    cols = [F.when(keyed, fresh[c]).otherwise(F.col(c)).alias(c) if c in fresh else F.col(c)
-            for c in FACT_COLUMNS]
-    return joined.select(*cols)
+    fresh = _fresh_values()
+    return joined.select(*[fresh[c].alias(c) if c in fresh else F.col(c) for c in FACT_COLUMNS])
 
 
 def tier_usage_report(matches: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

@@ -16,14 +16,17 @@ from pitchside.operators.conform import conform_matches as conform
 from pitchside.operators.conform import screen
 from pitchside.functions.parsing import matchup, resolve_match_date
 from pitchside.plans import load
-from pitchside.plans.maintain import adjust_for_difficulty, stored_copy
+from pitchside.plans.maintain import readjust, stored_copy
 from pitchside.plans.snapshots import replace_snapshot
 from pitchside.session import fresh_path, materialize
 from pitchside.sinks.fact_table import (
+    MATCHES,
     append_matches,
+    open_fact_table,
     read_fact_table,
-    replace_fact_table,
+    stored_matches,
 )
+from pitchside.sinks.tables import Tables, part_name
 from pitchside.sources import histories, pages
 from pitchside.sources.tables import read_table
 from pitchside.schema import FACT_COLUMNS
@@ -170,32 +173,32 @@ def load_letter_range_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_letter_range(spark, source_dir, "A", "Z")
 
 
-def refresh_current_season(spark: SparkSession, roster_pages: DataFrame,
-                           profile_pages: DataFrame, table: str, work_base: str) -> None:
-    """Partial refresh of the stored table at ``table``.
-
-    The batch (first listed season of every roster player's capture) is staged
-    and screened first. Then one new version of the table holds the batch and all
-    stored seasons but the greatest. Ids continue above the stored maximum. That
-    maximum and the season to replace are noted under ``work_base`` before
-    anything else, so a refresh that was stopped can be run again with it.
+def refresh_season(tables: Tables, roster_pages: DataFrame, profile_pages: DataFrame, work: str) -> None:
+    """The first listed season of every roster player's capture takes the place of the greatest stored season.
+
+    The batch is staged and screened under ``work`` before the tables change.
+    Ids continue above the stored maximum, which is noted there first. A
+    refresh that was stopped is run again with the same ``work``; once its
+    batch is in the table, running it again changes nothing.
     """
-    top = load.durable_step(
-        spark, f"{work_base}/_work/stored",
-        lambda: read_fact_table(spark, table).agg(F.max("id").alias("max_id"), F.max("season").alias("latest"))).first()
-    start_id = (top["max_id"] or 0) + 1
-    out = load.LoadOutputs(table=table, rejects=f"{work_base}/rejects",
-                           audit=f"{work_base}/load_audit", work=f"{work_base}/_work")
+    spark = tables.spark
+    if tables.has_batch(MATCHES, work):
+        return
+    top = load.durable_step(spark, f"{work}/stored", lambda: stored_matches(tables).agg(
+        F.max("id").alias("max_id"), F.max("season").alias("latest"))).first()
+    out = load.LoadOutputs(table="", rejects=f"{work}/rejects", audit=f"{work}/load_audit", work=f"{work}/_work")
+    batch = load.stage_load(spark, roster_pages, profile_pages, out, max_seasons=1, start_id=(top["max_id"] or 0) + 1)
+    if top["latest"] is not None:
+        tables.drop_parts(MATCHES, [part_name(top["latest"])])
+    tables.append(MATCHES, batch, "season", work)
 
-    def replace(batch: DataFrame, path: str) -> None:
-        # Greater ids come from this batch, if an earlier attempt wrote it but could not say so.
-        kept = read_fact_table(spark, path).where(F.col("id") < start_id)
-        if top["latest"] is not None:
-            kept = kept.where(~F.col("season").eqNullSafe(F.lit(top["latest"])))
-        replace_fact_table(kept.unionByName(batch.select(*FACT_COLUMNS)), path)
 
-    load.run_load(spark, roster_pages, profile_pages, out, max_seasons=1,
-                  start_id=start_id, replace_table=replace)
+def refresh_current_season(spark: SparkSession, roster_pages: DataFrame,
+                           profile_pages: DataFrame, table: str, work: str) -> None:
+    """Refresh the stored table at ``table`` (see ``refresh_season``); only new rows are written."""
+    tables = open_fact_table(spark, table)
+    refresh_season(tables, roster_pages, profile_pages, work)
+    tables.commit()
 
 
 def refresh_current_season_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -207,11 +210,11 @@ def refresh_current_season_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def refresh_and_readjust_job(spark: SparkSession, source_dir: str) -> DataFrame:
     roster_pages, profile_pages = _pages(spark, source_dir)
-    table = stored_copy(spark, source_dir, "player_match")
-    refresh_current_season(spark, roster_pages, profile_pages, table, fresh_path(spark, "refresh"))
-    target = fresh_path(spark, "player_match_adjusted")
-    adjust_for_difficulty(spark, table, target)
-    return read_fact_table(spark, target)
+    tables = open_fact_table(spark, stored_copy(spark, source_dir, "player_match"))
+    refresh_season(tables, roster_pages, profile_pages, fresh_path(spark, "refresh"))
+    readjust(tables)
+    tables.commit()
+    return read_fact_table(spark, tables.path)
 
 
 def nested_history_records(dumps: DataFrame, roster_df: DataFrame) -> DataFrame:
@@ -227,9 +230,19 @@ def nested_history_records(dumps: DataFrame, roster_df: DataFrame) -> DataFrame:
     return screen(conform(attach(records, roster_df)))
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A name for what the rows hold, whatever their order."""
+    whole = F.xxhash64(*rows.columns)
+    found = rows.agg(F.count(F.lit(1)), F.bit_xor(whole), F.sum(F.shiftright(whole, 24))).first()
+    return "-".join(map(str, found))
+
+
 def load_nested_histories(spark: SparkSession, dumps: DataFrame, roster_pages: DataFrame,
                           table: str, rejects_path: str) -> None:
-    """Append accepted records of saved histories to the stored table at ``table``."""
+    """Append accepted records of saved histories to the stored table at ``table``.
+
+    The table remembers the dumps: appending the same ones again adds nothing.
+    """
     roster_df = load.roster_of(roster_pages)
     screened = nested_history_records(dumps, roster_df)
     staged = materialize(screened, "nested_staged")
@@ -237,7 +250,7 @@ def load_nested_histories(spark: SparkSession, dumps: DataFrame, roster_pages: D
     max_id = read_fact_table(spark, table).agg(F.max("id")).first()[0] or 0
     batch = load.fact_rows(load.assign_match_ids(
         staged.where(F.col("reject_reason").isNull()), max_id + 1))
-    append_matches(batch, table)
+    append_matches(batch, table, content_digest(dumps))
 
 
 def load_nested_histories_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ from pitchside.operators.roster import filter_letter_range, load_roster
 from pitchside.operators.sequence import with_positions
 from pitchside.plans.joins import small_side
 from pitchside.schema import FACT_COLUMNS
+from pitchside.sinks.fact_table import replace_fact_table
 from pitchside.sources.pages import distinct_spread, extract_roster, page_fragments, parse_fragments
 
 ID_ORDER = ["player_id", "season_idx", "row_idx"]
@@ -184,18 +185,13 @@ class LoadOutputs:
     work: str
 
 
-def run_load(spark: SparkSession, roster_pages: DataFrame, profile_pages: DataFrame,
-             out: LoadOutputs, begin: str = "A", end: str = "Z",
-             max_seasons: int | None = None, start_id: int = 1,
-             replace_table=None) -> DataFrame:
-    """Stage, screen and write one load; returns the accepted rows with ids.
-
-    ``replace_table`` receives the accepted fact rows and writes them to the
-    table (a full reload by default). It runs only after the batch has been
-    staged and screened, so a failure before it leaves the table untouched.
-    """
-    from pitchside.sinks.fact_table import replace_fact_table
+def stage_load(spark: SparkSession, roster_pages: DataFrame, profile_pages: DataFrame, out: LoadOutputs,
+               begin: str = "A", end: str = "Z", max_seasons: int | None = None, start_id: int = 1) -> DataFrame:
+    """Screen a batch and write its rejects and audit; returns the accepted rows with ids, for the table.
 
+    The table isn't touched, so a batch that fails leaves it as it was. Steps
+    that an earlier attempt finished are read, not repeated.
+    """
     roster = durable_step(spark, f"{out.work}/roster",
                           lambda: roster_of(roster_pages, begin, end))
     screened = durable_step(
@@ -211,9 +207,15 @@ def run_load(spark: SparkSession, roster_pages: DataFrame, profile_pages: DataFr
     )
     durable_step(spark, out.rejects, lambda: rejects(screened))
     durable_step(spark, out.audit, lambda: load_audit(screened, roster))
+    return accepted
+
+
+def run_load(spark: SparkSession, roster_pages: DataFrame, profile_pages: DataFrame,
+             out: LoadOutputs, begin: str = "A", end: str = "Z") -> None:
+    """Full reload: the table becomes exactly the accepted rows. A finished load isn't done again."""
+    accepted = stage_load(spark, roster_pages, profile_pages, out, begin, end)
     marker = f"{out.work}/table_written"
     if not step_done(spark, marker):
-        (replace_table or replace_fact_table)(accepted, out.table)
+        replace_fact_table(accepted, out.table)
         spark.createDataFrame([(out.table,)], "table string").write.json(
             f"{marker}/attempt-{uuid.uuid4().hex[:8]}")
-    return accepted

@@ -10,28 +10,41 @@ from pitchside.operators.adjust import DEFAULT_THRESHOLD, situation_baselines
 from pitchside.operators.reports import keyed_baselines, latest_season, with_fresh_adjustment
 from pitchside.plans.joins import small_side
 from pitchside.session import fresh_path
-from pitchside.sinks.versions import current_version, next_version
+from pitchside.sinks.tables import Tables
 from pitchside.sources.exports import read_player_status
 from pitchside.sources.feeds import read_fixtures, read_teams
 from pitchside.sources.tables import read_matches, read_table
 
 
-def replace_snapshot(df: DataFrame, path: str) -> None:
+FIXTURES = "fixtures"
+PLAYERS = "players"
+FIXTURES_SCHEMA = "gameweek int, team string, opp string, venue string"
+PLAYERS_SCHEMA = "player string, status string"
+
+
+def replace_snapshot(df: DataFrame, path: str, table: str = "snapshot") -> None:
     """Replace a whole snapshot table (an empty input gives an empty table)."""
-    df.write.parquet(next_version(df.sparkSession, path))
+    tables = Tables(df.sparkSession, path)
+    tables.replace(table, df)
+    tables.commit()
+
+
+def upcoming_schedule(team_feeds: DataFrame, overrides: DataFrame, fixture_feeds: DataFrame) -> DataFrame:
+    """Upcoming fixtures, a row for each team; fails at once if one names an unknown team id."""
+    fixtures = schedule.scheduled_fixtures(team_feeds, overrides, fixture_feeds)
+    schedule.check_known_teams(fixtures)
+    return schedule.team_schedule(fixtures)
 
 
 def load_schedule(team_feeds: DataFrame, overrides: DataFrame, fixture_feeds: DataFrame,
                   path: str) -> None:
     """Write the upcoming-fixture snapshot; an unknown team id fails before anything is written."""
-    fixtures = schedule.scheduled_fixtures(team_feeds, overrides, fixture_feeds)
-    schedule.check_known_teams(fixtures)
-    replace_snapshot(schedule.team_schedule(fixtures), path)
+    replace_snapshot(upcoming_schedule(team_feeds, overrides, fixture_feeds), path, FIXTURES)
 
 
 def load_player_status(exports: DataFrame, path: str) -> None:
     """Write the players table from the newest status export."""
-    replace_snapshot(status.current_status(exports), path)
+    replace_snapshot(status.current_status(exports), path, PLAYERS)
 
 
 def _feeds(spark: SparkSession, source_dir: str):
@@ -57,13 +70,13 @@ def read_player_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_schedule_job(spark: SparkSession, source_dir: str) -> DataFrame:
     path = fresh_path(spark, "fixtures")
     load_schedule(*_feeds(spark, source_dir), path)
-    return spark.read.parquet(current_version(spark, path))
+    return Tables(spark, path).read(FIXTURES, FIXTURES_SCHEMA)
 
 
 def load_player_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
     path = fresh_path(spark, "players")
     load_player_status(read_table(spark, source_dir, "status_exports"), path)
-    return spark.read.schema("player string, status string").parquet(current_version(spark, path))
+    return Tables(spark, path).read(PLAYERS, PLAYERS_SCHEMA)
 
 
 def blank_double_gameweeks_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,9 +92,7 @@ def team_code_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _schedule_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    fixtures = schedule.scheduled_fixtures(*_feeds(spark, source_dir))
-    schedule.check_known_teams(fixtures)
-    return schedule.team_schedule(fixtures)
+    return upcoming_schedule(*_feeds(spark, source_dir))
 
 
 def _latest_baselines(matches: DataFrame, threshold: int) -> DataFrame:

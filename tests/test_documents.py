@@ -12,9 +12,9 @@ from pitchside.functions.parsing import matchup, resolve_match_date
 from pitchside.functions.scoring import ghost_points
 from pitchside.operators.roster import player_links
 from pitchside.plans import load
-from pitchside.plans.snapshots import load_schedule
+from pitchside.plans.snapshots import FIXTURES, FIXTURES_SCHEMA, load_schedule
 from pitchside.operators.schedule import UnknownTeamError
-from pitchside.sinks.versions import current_version
+from pitchside.sinks.tables import Tables
 from pitchside.sources.exports import read_player_status
 from pitchside.sources.pages import extract_game_log, extract_roster
 
@@ -189,7 +189,7 @@ def test_schedule(spark, tmp_path):
     feeds = spark.createDataFrame([(1, "lg1", TS, body)], "feed_id bigint, league string, fetched_at timestamp, body string")
     path = str(tmp_path / "fixtures")
     load_schedule(teams, overrides, feeds, path)
-    got = sorted(tuple(r) for r in spark.read.parquet(current_version(spark, path)).collect())
+    got = sorted(tuple(r) for r in Tables(spark, path).read(FIXTURES, FIXTURES_SCHEMA).collect())
     assert got == sorted([(5, "AAA", "BRF", "H"), (5, "BRF", "AAA", "A"),
                           (6, "BBB", "AAA", "H"), (6, "AAA", "BBB", "A")])
     bad = body.replace('"team_a": 3},', '"team_a": 77},', 1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pitchside.operators.adjust import adjust_table
 from pitchside.plans import history, load, maintain
 from pitchside.sinks.fact_table import read_fact_table, replace_fact_table
+from pitchside.sinks.tables import Tables
 from pitchside.sources.tables import read_matches, read_table
 from tests.fixtures import fact_rows
 
@@ -75,7 +76,6 @@ def test_adjust_refuses_to_overwrite_its_input(spark, tmp_path):
 def test_tables_of_other_writers_are_replaced_without_removing_them(spark, tmp_path):
     from pitchside.plans.snapshots import replace_snapshot
     from pitchside.sinks.fact_table import append_matches, delete_season
-    from pitchside.sinks.versions import current_version
 
     day = dt.date(2021, 9, 1)
     existing = str(tmp_path / "existing")
@@ -92,17 +92,16 @@ def test_tables_of_other_writers_are_replaced_without_removing_them(spark, tmp_p
     plain = str(tmp_path / "plain")
     spark.range(3).write.parquet(plain)
     replace_snapshot(spark.range(1), plain)
-    assert spark.read.parquet(current_version(spark, plain)).count() == 1
+    assert Tables(spark, plain).read("snapshot", "id long").count() == 1
+    assert spark.read.parquet(f"{plain}/part-*").count() == 3
 
 
 def test_unfinished_versions_are_not_read(spark, tmp_path):
-    from pitchside.sinks.versions import current_version, next_version
-
     table = str(tmp_path / "t")
     replace_fact_table(fact_rows(spark, [dict(id=1, season="2021-2022", match_date=dt.date(2021, 9, 1))]), table)
-    complete = current_version(spark, table)
-    spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(next_version(spark, table))
-    assert current_version(spark, table) == complete
+    complete = Tables(spark, table).version
+    spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").json(f"{table}/version-0000000002-x")
+    assert Tables(spark, table).version == complete
     assert [r.id for r in read_fact_table(spark, table).collect()] == [1]
 
 
@@ -112,13 +111,15 @@ def test_refresh_can_be_run_again_after_its_write(spark, sf0001, tmp_path, monke
     table = maintain.stored_copy(spark, sf0001, "player_match")
     inputs = [read_table(spark, sf0001, name) for name in ("roster_pages", "profile_pages")]
 
-    def stopped(matches, path):
-        replace_fact_table(matches, path)
+    commit = Tables.commit
+
+    def stopped(tables):
+        commit(tables)
         raise KeyboardInterrupt
 
     rows = lambda: sorted(map(tuple, read_fact_table(spark, table).collect()), key=str)
     with monkeypatch.context() as patch:
-        patch.setattr(history, "replace_fact_table", stopped)
+        patch.setattr(Tables, "commit", stopped)
         with pytest.raises(KeyboardInterrupt):
             history.refresh_current_season(spark, *inputs, table, str(tmp_path / "work"))
     once = rows()
