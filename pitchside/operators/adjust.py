@@ -106,16 +106,20 @@ def situation_stats(matches: DataFrame) -> DataFrame:
     return out
 
 
-def _tiered_cells(cells: DataFrame, group_keys: tuple[str, ...], threshold: int) -> DataFrame:
+def _tiered_cells(cells: DataFrame, group_keys: tuple[str, ...], threshold: int,
+                  as_of_season: bool = False) -> DataFrame:
     """Attach the chosen tier, its size and means, and the season means, to each cell.
 
     ``group_keys`` name the four columns that decide group membership (the raw
-    situation keys, or folded copies of them).
+    situation keys, or folded copies of them). With ``as_of_season`` a cell
+    knows its own and earlier seasons only.
     """
     out = cells
     n_cols, fpts_cols, ghost_cols = [], [], []
     for tier, idx in TIERS:
         w = Window.partitionBy(*[group_keys[i] for i in idx])
+        if as_of_season and 0 not in idx:
+            w = w.orderBy(group_keys[0]).rangeBetween(Window.unboundedPreceding, Window.currentRow)
         out = (
             out.withColumn(f"{tier}_n", F.sum("n").over(w))
             .withColumn(
@@ -157,9 +161,12 @@ def _tiered_cells(cells: DataFrame, group_keys: tuple[str, ...], threshold: int)
     )
 
 
-def tiered_cells(cells: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Baselines of every situation, from cells that may have been counted apart from each other."""
-    return _tiered_cells(cells, SITUATION_KEYS, threshold)
+def tiered_cells(cells: DataFrame, threshold: int = DEFAULT_THRESHOLD, as_of_season: bool = False) -> DataFrame:
+    """Baselines of every situation, from cells that may have been counted apart from each other.
+
+    With ``as_of_season`` they are what was known when the situation's season ended.
+    """
+    return _tiered_cells(cells, SITUATION_KEYS, threshold, as_of_season)
 
 
 def _fold_text(value: str | None) -> str | None:

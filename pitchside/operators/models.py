@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.operators.reports import latest_season, latest_season_value
@@ -122,65 +122,55 @@ def _per90_features(rows: DataFrame, features, group: list[str]) -> DataFrame:
 
 def player_style_clusters(matches: DataFrame, k: int = 8, seed: int = 7,
                           min_minutes: int = 900) -> DataFrame:
-    """Eight playing styles from standardised per-90 statistics, as a stable k-means assignment.
+    """Playing styles from standardised per-90 statistics, as a stable k-means assignment.
 
-    MLlib's k-means gives the starting centroids; Lloyd steps then run until no
-    player changes cluster, so every player sits in its nearest centroid (ties
-    to the lower number) and every centroid is its players' mean.
+    There are ``k`` clusters, or as many as there are different players' figures.
+    MLlib's k-means gives the starting centroids; steps then move them to the
+    mean of their players until they stay, so every player sits in the nearest
+    cluster (of equal ones the lower number) and none is empty.
     """
     rows, _ = _latest_rows(matches)
     feats = _per90_features(rows.where(F.col("player_id").isNotNull()), STYLE_FEATURES, ["player_id"])
-    feats = feats.where(F.col("minutes") >= min_minutes)
-    feats = materialize(feats)
+    feats = materialize(feats.where(F.col("minutes") >= min_minutes))
     stats = feats.agg(*[F.avg(c).alias(f"m_{c}") for c in STYLE_FEATURES],
-                      *[F.stddev_pop(c).alias(f"s_{c}") for c in STYLE_FEATURES]).first()
+                      *[F.stddev_pop(c).alias(f"s_{c}") for c in STYLE_FEATURES],
+                      *[F.count_distinct(c).alias(f"n_{c}") for c in STYLE_FEATURES]).first()
 
-    def standardised(c: str):
-        mean, std = stats[f"m_{c}"], stats[f"s_{c}"]
-        if not std:
+    def standardised(c: str) -> Column:
+        if stats[f"n_{c}"] < 2:
             return F.lit(0.0).alias(c)
-        return ((F.col(c) - F.lit(mean)) / F.lit(std)).alias(c)
-
-    z = materialize(feats.select("player_id", *[standardised(c) for c in STYLE_FEATURES]))
-    n_players = z.count()
-    if n_players < k:
-        # Too few players for k non-empty groups: every player is its own cluster.
-        w = Window.orderBy("player_id")
-        return z.select("player_id", (F.row_number().over(w) - 1).cast("int").alias("cluster"),
-                        F.lit(0.0).alias("distance"))
-    vec = VectorAssembler(inputCols=list(STYLE_FEATURES), outputCol="features").transform(z)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(vec)
-    centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    while len(centroids) < k:
-        centroids.append(centroids[-1])
-
-    def assign(df: DataFrame, cents: list[list[float]]) -> DataFrame:
-        dist = [F.sqrt(sum((F.col(c) - F.lit(cent[i])) ** 2 for i, c in enumerate(STYLE_FEATURES)))
-                for cent in cents]
-        best = F.array_min(F.array(*[F.struct(d.alias("d"), F.lit(j).alias("j"))
-                                     for j, d in enumerate(dist)]))
-        return df.withColumn("_best", best).select(
-            "player_id", *STYLE_FEATURES, F.col("_best.j").alias("cluster"),
-            F.col("_best.d").alias("distance"))
-
-    assigned = materialize(assign(z, centroids))
+        return ((F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"])).alias(c)
+
+    players = feats.select("player_id", *[standardised(c) for c in STYLE_FEATURES])
+    points = materialize(players.groupBy(*STYLE_FEATURES).agg(F.count(F.lit(1)).alias("n")))
+    k = min(k, points.count())
+    if k == 0:
+        return players.select("player_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+    vectors = VectorAssembler(inputCols=list(STYLE_FEATURES), outputCol="features").transform(points)
+    # MLlib may find fewer centres; the missing ones start out empty and are placed below.
+    centres = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, weightCol="n").fit(vectors).clusterCenters() if k > 1 else []
+    centres = [list(map(float, c)) for c in centres]
     while True:
-        means = {r.cluster: [float(r[c]) for c in STYLE_FEATURES] for r in
-                 assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in STYLE_FEATURES]).collect()}
-        new = [means.get(j, centroids[j]) for j in range(k)]
-        empty = [j for j in range(k) if j not in means]
-        if empty:
-            # Reseed each empty cluster with one of the players farthest from their centroid.
-            far = assigned.orderBy(F.col("distance").desc(), F.col("player_id")).limit(len(empty)).collect()
-            for j, r in zip(empty, far):
-                new[j] = [float(r[c]) for c in STYLE_FEATURES]
-        reassigned = materialize(assign(z, new))
-        moved = reassigned.join(assigned.select("player_id", F.col("cluster").alias("_old")),
-                                "player_id").where(F.col("cluster") != F.col("_old")).limit(1).count()
-        assigned, centroids = reassigned, new
-        if moved == 0 and not empty:
-            break
-    return assigned.select("player_id", F.col("cluster").cast("int").alias("cluster"), "distance")
+        found = {} if not centres else {r["cluster"]: [r[c] for c in STYLE_FEATURES] for r in _nearest_centre(
+            points, centres).groupBy("cluster").agg(
+            *[(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in STYLE_FEATURES]).collect()}
+        moved = [found[j] for j in sorted(found)]
+        if len(moved) < k:
+            # The figures farthest from every centre become centres: this always lowers the distances.
+            far = _nearest_centre(points, moved) if moved else points.withColumn("distance", F.lit(0.0))
+            moved += [[r[c] for c in STYLE_FEATURES] for r in
+                      far.orderBy(F.desc("distance"), *STYLE_FEATURES).limit(k - len(moved)).collect()]
+        elif np.abs(np.array(moved) - np.array(centres)).max() <= 1e-12:
+            return _nearest_centre(players, moved).select("player_id", "cluster", "distance")
+        centres = moved
+
+
+def _nearest_centre(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Adds ``cluster`` and ``distance`` of the nearest centre, of equal ones the first."""
+    distances = [F.sqrt(sum((F.col(c) - F.lit(x)) ** 2 for c, x in zip(STYLE_FEATURES, centre))) for centre in centres]
+    best = F.array_min(F.array(*[F.struct(d.alias("d"), F.lit(j).alias("j")) for j, d in enumerate(distances)]))
+    return points.withColumn("_best", best).select(
+        *points.columns, F.col("_best.j").alias("cluster"), F.col("_best.d").alias("distance"))
 
 
 # Next-match points ---------------------------------------------------------------------------

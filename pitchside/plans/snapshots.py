@@ -123,7 +123,13 @@ def upcoming_fixture_difficulty_job(spark: SparkSession, source_dir: str) -> Dat
 
 def player_fixture_outlook(schedule_rows: DataFrame, matches: DataFrame,
                            threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Expected points of each player in each of the team's upcoming fixtures.
+    """Expected points of each player in each of the team's upcoming fixtures."""
+    return outlook_by_position(schedule_rows, matches, threshold).drop("pos")
+
+
+def outlook_by_position(schedule_rows: DataFrame, matches: DataFrame,
+                        threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Expected points with the position of each player that they are based on.
 
     One set of baselines serves both the players' fresh adjusted form and the
     fixtures' situation means.
@@ -142,7 +148,7 @@ def player_fixture_outlook(schedule_rows: DataFrame, matches: DataFrame,
     fixtures = schedule_rows.join(players, on="team", how="inner")
     out = fixtures.join(situations, on=["opp", "pos", "venue"], how="left")
     return out.select(
-        "player_id", "team", "gameweek", "opp", "venue",
+        "player_id", "team", "gameweek", "opp", "venue", "pos",
         (F.col("form") + F.col("group_avg_fpts") - F.col("season_avg_fpts")).alias("expected_fpts"),
     )
 
@@ -151,6 +157,14 @@ def player_fixture_outlook_job(spark: SparkSession, source_dir: str) -> DataFram
     return player_fixture_outlook(_schedule_rows(spark, source_dir), read_matches(spark, source_dir))
 
 
+def free_agent_upgrades_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    outlook = outlook_by_position(_schedule_rows(spark, source_dir), read_matches(spark, source_dir))
+    # A fixture repeated in a feed is still one match.
+    totals = outlook.where("expected_fpts is not null").distinct().groupBy("player_id", "pos").agg(
+        F.sum("expected_fpts").alias("expected_total"))
+    return status.free_agent_upgrades(read_table(spark, source_dir, "status_exports"), totals)
+
+
 def available_player_ranking_job(spark: SparkSession, source_dir: str) -> DataFrame:
     matches = read_matches(spark, source_dir)
     latest = F.broadcast(latest_season(matches).where(F.col("season").isNotNull()))

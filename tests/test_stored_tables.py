@@ -131,7 +131,7 @@ spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "fal
 step, folder, _, path = sys.argv[1:]
 inputs = daily.Inputs.read(spark, folder)
 if step == "first":
-    early = inputs.profile_pages.where("fetched_at < '2026-12-01'")
+    early = inputs.profile_pages.where("fetched_at < '2026-12-31'")
     daily.full_load(spark, daily.Inputs(**{**vars(inputs), "profile_pages": early, "status_exports": inputs.status_exports.limit(0)}), path, step)
 elif step == "undo":
     daily.undo_update(spark, path)
