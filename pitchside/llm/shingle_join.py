@@ -26,6 +26,7 @@ from pitchside.llm.components import connected_components
 from pitchside.llm.repeats import marked, repeated_keys
 from pitchside.llm.words import SPACED_LOWER, mix, shingles, split_words
 from pitchside.llm.workers import prepare_workers
+from pitchside.plans.joins import small_side
 from pitchside.session import materialize
 from pitchside.sources.tables import read_table
 
@@ -120,9 +121,11 @@ def near_duplicates(docs: DataFrame, size: int = DEFAULT_SHINGLE, percent: int =
     signed = materialize(docs.mapInArrow(sign, _SIGNED), "signed")
     known = signed.where("text is not null and doc_id is not null")
     entries = materialize(_crowded(known.select("node", "n_shingles", F.explode("entries").alias("entry")).distinct()), "entries")
-    texts = known.select("node", "text").dropDuplicates(["node"])
     families = connected_components(entries.select(F.col("node").alias("a"), F.col("lowest").alias("b")))
     families = _measured(entries, families.select(F.col("id").alias("node"), F.col("component_id").alias("family")))
+    # Only texts that will be compared are moved. Node names take 8 bytes, so many can be sent to every task.
+    compared = small_side(families.select("node"), max_rows=2_000_000, stage=False)
+    texts = known.select("node", "text").join(compared, "node", "left_semi").dropDuplicates(["node"])
     links = _block_links(families.where("not sparse").join(texts, "node"), size, percent).union(
         _pair_links(entries.join(families.where("sparse").select("node"), "node"), texts, size, percent))
     parts = connected_components(links)
