@@ -263,9 +263,36 @@ def load_nested_histories_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 # Directory dimension ---------------------------------------------------------------------
 
+DIMENSION = "player_dimension"
+_DIMENSION_SCHEMA = ("player_id string, player string, pos string, letter string, first_seen timestamp, last_seen timestamp, "
+                     "n_listings bigint, _newest struct<fetched_at timestamp, page_id bigint, row_idx int>")
+_MERGED_PAGES = "merged_pages"
+
+
+def update_player_dimension(spark: SparkSession, roster_pages: DataFrame, path: str) -> None:
+    """Merge directory pages into the dimension stored at ``path``.
+
+    The ids of merged pages are stored and committed with it, so pages may come
+    in any order, and more than once, without being counted twice.
+    """
+    tables = Tables(spark, path)
+    new = roster_pages.join(tables.read(_MERGED_PAGES, "page_id bigint"), "page_id", "left_anti")
+    listed = pages.extract_roster(new).where(F.col("player_id").isNotNull())
+    stored = tables.read(DIMENSION, _DIMENSION_SCHEMA)
+    merged = roster.merge_dimension(stored.unionByName(roster.dimension_rows(listed)))
+    tables.replace(DIMENSION, merged)
+    tables.append(_MERGED_PAGES, new.select("page_id"))
+    tables.commit()
+
+
+def read_player_dimension(spark: SparkSession, path: str) -> DataFrame:
+    return Tables(spark, path).read(DIMENSION, _DIMENSION_SCHEMA).drop("_newest")
+
+
 def player_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    listings = pages.extract_roster(read_table(spark, source_dir, "roster_pages"))
-    return roster.player_dimension(listings).drop("_newest")
+    path = fresh_path(spark, DIMENSION)
+    update_player_dimension(spark, read_table(spark, source_dir, "roster_pages"), path)
+    return read_player_dimension(spark, path)
 
 
 def position_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:

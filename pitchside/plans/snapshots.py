@@ -172,9 +172,27 @@ def available_player_ranking_job(spark: SparkSession, source_dir: str) -> DataFr
     return status.available_player_ranking(read_table(spark, source_dir, "status_exports"), scored)
 
 
+HISTORY = "status_history"
+_HISTORY_SCHEMA = ("player_id string, status string, valid_from timestamp, valid_to timestamp, "
+                   "seen array<struct<exported_at timestamp, export_id bigint>>")
+
+
+def update_status_history(spark: SparkSession, exports: DataFrame, path: str) -> None:
+    """Merge exports, in whatever order they arrive, into the history stored at ``path``."""
+    tables = Tables(spark, path)
+    tables.replace(HISTORY, status.merge_status_history(tables.read(HISTORY, _HISTORY_SCHEMA), exports))
+    tables.commit()
+
+
+def read_status_history(spark: SparkSession, path: str) -> DataFrame:
+    """The stored history: a row for each unbroken run of a status."""
+    return Tables(spark, path).read(HISTORY, _HISTORY_SCHEMA).drop("seen")
+
+
 def status_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    obs = status.status_observations(read_table(spark, source_dir, "status_exports"))
-    return status.status_runs(obs)
+    path = fresh_path(spark, HISTORY)
+    update_status_history(spark, read_table(spark, source_dir, "status_exports"), path)
+    return read_status_history(spark, path)
 
 
 def status_at_match_job(spark: SparkSession, source_dir: str) -> DataFrame:
