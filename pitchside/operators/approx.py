@@ -56,8 +56,8 @@ def stratified_sample(matches: DataFrame, fraction: float = 0.1, seed: int = 42,
 
     Each row gets a uniform pseudo-random key from a hash of (seed, id). Exact
     per-stratum counts of keys in 2^16 buckets give, per stratum, the bucket
-    where the running count reaches ``fraction`` of the stratum; rows keyed
-    below it are kept. Every row of a stratum has the same chance, and the
+    where the running count reaches ``fraction`` of the stratum. Rows keyed
+    below it are kept, and as many of its own, by their keys, as are missing. Every row of a stratum has the same chance, and the
     result depends only on the seed and the data, not on partitioning.
     """
     positive = F.xxhash64(F.lit(seed), F.col("id")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
@@ -67,12 +67,18 @@ def stratified_sample(matches: DataFrame, fraction: float = 0.1, seed: int = 42,
     w = Window.partitionBy(*strata).orderBy("_bucket")
     running = counts.withColumn("_before", F.sum("_c").over(w) - F.col("_c")).withColumn(
         "_n", F.sum("_c").over(Window.partitionBy(*strata)))
-    kept_buckets = running.where(F.col("_before") < F.lit(fraction) * F.col("_n")).groupBy(*strata).agg(
-        F.max("_bucket").alias("_cut"))
-    cuts = small_side(kept_buckets)
-    cond = [keyed[s].eqNullSafe(cuts[s]) for s in strata]
-    joined = keyed.join(cuts, on=cond, how="inner").where(F.col("_bucket") <= F.col("_cut"))
-    return joined.select(*[keyed[c] for c in matches.columns])
+    wanted = F.ceil(F.lit(fraction) * F.col("_n"))
+    last = running.where(F.col("_before") < wanted).groupBy(*strata).agg(
+        F.max(F.struct("_bucket", (wanted - F.col("_before")).alias("missing"))).alias("_last"))
+    cuts = small_side(last.select(*[F.col(s).alias(f"_of_{s}") for s in strata], "_last"))
+    cond = [keyed[s].eqNullSafe(cuts[f"_of_{s}"]) for s in strata]
+    joined = keyed.join(cuts, on=cond, how="inner")
+    below = joined.where(F.col("_bucket") < F.col("_last._bucket"))
+    # One bucket of each stratum is ordered, a 65,536th of the rows.
+    order = Window.partitionBy(*strata).orderBy(positive, "id")
+    edge = joined.where(F.col("_bucket") == F.col("_last._bucket")).withColumn("_place", F.row_number().over(order))
+    edge = edge.where(F.col("_place") <= F.col("_last.missing"))
+    return below.select(*matches.columns).union(edge.select(*matches.columns))
 
 
 def approx_points_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -67,3 +67,10 @@ def test_stratified_sample_sizes_and_repeatability(spark, odd_dir):
         assert abs(k - 0.1 * n) <= max(3, 0.2 * 0.1 * n), (key, k, n)
     other = approx.stratified_sample(matches, 0.1, seed=8).select("id").collect()
     assert sorted(r.id for r in other) != ids
+
+
+def test_small_fractions_are_met_exactly(spark):
+    rows = spark.range(1_000_000).selectExpr("id", "if(id % 2 = 0, '2026-2027', null) as season", "'D' as pos")
+    for fraction, wanted in ((1e-5, 5), (3e-6, 2)):
+        found = approx.stratified_sample(rows, fraction).groupBy("season").count().collect()
+        assert {r["season"]: r["count"] for r in found} == {"2026-2027": wanted, None: wanted}
