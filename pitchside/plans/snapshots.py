@@ -91,7 +91,7 @@ def team_code_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return schedule.team_code_changes(read_table(spark, source_dir, "team_feeds"))
 
 
-def _schedule_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def schedule_rows_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return upcoming_schedule(*_feeds(spark, source_dir))
 
 
@@ -117,7 +117,7 @@ def upcoming_fixture_difficulty(schedule_rows: DataFrame, matches: DataFrame,
 
 
 def upcoming_fixture_difficulty_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return upcoming_fixture_difficulty(_schedule_rows(spark, source_dir),
+    return upcoming_fixture_difficulty(schedule_rows_of(spark, source_dir),
                                        read_matches(spark, source_dir))
 
 
@@ -127,14 +127,14 @@ def player_fixture_outlook(schedule_rows: DataFrame, matches: DataFrame,
     return outlook_by_position(schedule_rows, matches, threshold).drop("pos")
 
 
-def outlook_by_position(schedule_rows: DataFrame, matches: DataFrame,
-                        threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def outlook_by_position(schedule_rows: DataFrame, matches: DataFrame, threshold: int = DEFAULT_THRESHOLD,
+                        base: DataFrame | None = None) -> DataFrame:
     """Expected points with the position of each player that they are based on.
 
     One set of baselines serves both the players' fresh adjusted form and the
-    fixtures' situation means.
+    fixtures' situation means; ``base`` may pass in ones already built.
     """
-    base = keyed_baselines(matches, threshold)
+    base = base if base is not None else keyed_baselines(matches, threshold)
     latest = F.broadcast(latest_season(matches).where(F.col("season").isNotNull()))
     season_rows = with_fresh_adjustment(matches, threshold, base).join(latest, on="season",
                                                                        how="left_semi")
@@ -154,11 +154,11 @@ def outlook_by_position(schedule_rows: DataFrame, matches: DataFrame,
 
 
 def player_fixture_outlook_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return player_fixture_outlook(_schedule_rows(spark, source_dir), read_matches(spark, source_dir))
+    return player_fixture_outlook(schedule_rows_of(spark, source_dir), read_matches(spark, source_dir))
 
 
 def free_agent_upgrades_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    outlook = outlook_by_position(_schedule_rows(spark, source_dir), read_matches(spark, source_dir))
+    outlook = outlook_by_position(schedule_rows_of(spark, source_dir), read_matches(spark, source_dir))
     # A fixture repeated in a feed is still one match.
     totals = outlook.where("expected_fpts is not null").distinct().groupBy("player_id", "pos").agg(
         F.sum("expected_fpts").alias("expected_total"))
