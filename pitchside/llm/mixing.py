@@ -4,7 +4,8 @@ Every source gets a share of the mix by its weight, but no more than
 ``max_epochs`` times its own words; what it can't take goes to the others by
 weight, until no source is above its limit. A source's target is then met by
 taking all its documents a whole number of times and once more those whose
-seeded hash lies below a cut. Built from DataFrame operations only.
+seeded hash lies below a cut. One document more may follow if that ends nearer
+to the target. Built from DataFrame operations only.
 """
 
 from __future__ import annotations
@@ -83,11 +84,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = DEFAULT_WEIGHTS, t
     for number in range(_FILLS):
         plan = small_side(_cut(rows.join(plan, same).where(~once_more), plan, number))
         once_more = once_more | _below(number)
+    plan = small_side(_nearest(rows.join(plan, same).where(~once_more), plan))
+    once_more = once_more | F.coalesce((F.col("_place") == F.col("last")) & _may_close("size"), F.lit(False))
     return (
         docs.withColumn("size", word_count(F.col("text"))).withColumn("_place", place).withColumn("_bucket", bucket)
-        .join(plan.select("of", "source_size", "target", "whole", *[f"cut{k}" for k in range(_FILLS)]), same)
+        .join(plan.select("of", "source_size", "target", "whole", "need", "last", *[f"cut{k}" for k in range(_FILLS)]), same)
         .withColumn("repeats", F.col("whole") + once_more.cast("long"))
-        .drop("_place", "_bucket", "of", "whole", *[f"cut{k}" for k in range(_FILLS)])
+        .drop("_place", "_bucket", "of", "whole", "need", "last", *[f"cut{k}" for k in range(_FILLS)])
     )
 
 
@@ -131,6 +134,20 @@ def _cut(left: DataFrame, plan: DataFrame, number: int) -> DataFrame:
     )
 
 
+def _may_close(size: str) -> Column:
+    """Whether so many words more bring a source nearer to its target, be it from below or above."""
+    return (F.col(size) > 0) & (F.col(size) < 2 * F.col("need"))
+
+
+def _nearest(left: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``last``: the document in ``left`` that brings each source nearest to its target, if one does."""
+    documents = left.where(_may_close("size")).groupBy("source", "_place").agg(
+        F.sum("size").alias("words"), F.first("need").alias("need"))
+    last = documents.where(_may_close("words")).groupBy(F.col("source").alias("of2")).agg(
+        F.min_by("_place", F.struct(F.abs(F.col("words") - F.col("need")), F.col("_place"))).alias("last"))
+    return plan.join(last, F.col("of").eqNullSafe(F.col("of2")), "left").drop("of2")
+
+
 def mix_job(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the default mix takes of every stored document."""
     mixed = mix_sources(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
