@@ -7,11 +7,11 @@ comes nearly as close, the text is rejected.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ _CLEAR = 0.05
 _SETTINGS = zstandard.ZstdCompressionParameters(
     strategy=zstandard.STRATEGY_GREEDY, min_match=3, window_log=17, hash_log=16, chain_log=16, search_log=3,
     write_content_size=0, write_dict_id=0)
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def _letters(text: str | None) -> str:
