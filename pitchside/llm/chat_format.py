@@ -7,7 +7,7 @@ are. DataFrame operations only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.sources.tables import read_table
@@ -15,6 +15,12 @@ from pitchside.sources.tables import read_table
 SYSTEM = "system"
 # Turns are gathered in stretches first, so that a long dialogue isn't sorted and measured turn by turn in one task.
 _STRETCH_TURNS = 512
+_MARK = r"<(\\*)\|(im_start|im_end)\|>"
+
+
+def escaped(text: Column) -> Column:
+    """``text`` with one backslash more in everything that looks like a mark between turns."""
+    return F.regexp_replace(text, _MARK, r"<$1\\|$2|>")
 
 
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
@@ -27,7 +33,9 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
 
     Turns are ordered by ``turn``, then speaker and text, nulls first; repeated
     rows count once. A null speaker is a user without a name, a null text is
-    empty. Rows without ``conv_id`` belong to no dialogue and are left out, as
+    empty. Marks between turns that a speaker wrote are escaped in ``text``, as
+    are line ends in names, so nobody can speak for others. Rows without
+    ``conv_id`` belong to no dialogue and are left out, as
     are dialogues with nobody but the system.
     """
     turns = (
@@ -50,14 +58,15 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
                         turn["text"].alias("content"), own.alias("train"))
 
     def head(m):
-        return F.concat(F.lit("<|im_start|>"), m["role"], F.coalesce(F.concat(F.lit(" name="), m["name"]), F.lit("")), F.lit("\n"))
+        name = F.regexp_replace(escaped(m["name"]), r"[\r\n]+", " ")
+        return F.concat(F.lit("<|im_start|>"), m["role"], F.coalesce(F.concat(F.lit(" name="), name), F.lit("")), F.lit("\n"))
 
     end = "<|im_end|>\n"
     empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<begin:int,end:int>>").alias("mask"))
 
     def extend(state, m):
         begin = state["at"] + F.length(head(m))
-        stop = begin + F.length(m["content"]) + len(end)
+        stop = begin + F.length(escaped(m["content"])) + len(end)
         span = F.array(F.struct(begin.alias("begin"), stop.alias("end")))
         return F.struct(stop.alias("at"), F.when(m["train"], F.concat(state["mask"], span)).otherwise(state["mask"]).alias("mask"))
 
@@ -68,7 +77,7 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     return (
         each.withColumn("said", F.transform("said", lambda stretch: F.transform(stretch, message)))
         .withColumn("messages", F.flatten("said"))
-        .withColumn("text", F.array_join(F.transform("messages", lambda m: F.concat(head(m), m["content"], F.lit(end))), ""))
+        .withColumn("text", F.array_join(F.transform("messages", lambda m: F.concat(head(m), escaped(m["content"]), F.lit(end))), ""))
         .withColumn("mask", F.aggregate("said", empty, extend_stretch)["mask"]).drop("said")
     )
 
