@@ -250,11 +250,25 @@ def _common(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
 
 
 def _pair_links(entries: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Similar pairs ``a, b`` among the nodes that share an entry."""
-    one = entries.select("entry", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"))
-    two = entries.select("entry", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"))
-    near = f"a < b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+    """Links ``a, b`` that join the similar nodes among those that share an entry.
+
+    Every node is first compared with the lowest one of each of its entries,
+    which joins most groups of near copies. Only nodes that are still apart
+    are then compared in pairs.
+    """
+    lowest = entries.where("lowest < node").select(F.col("lowest").alias("a"), F.col("node").alias("b")).distinct()
+    first = materialize(_similar(lowest, texts, size, percent), "links")
+    parts = connected_components(first).select(F.col("id").alias("node"), F.col("component_id").alias("part"))
+    apart = entries.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    one = apart.select("entry", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("part").alias("part_a"))
+    two = apart.select("entry", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("part").alias("part_b"))
+    near = f"a < b and part_a <> part_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
     pairs = one.join(two, "entry").where(near).select("a", "b").distinct()
+    return first.union(_similar(pairs.join(lowest, ["a", "b"], "left_anti"), texts, size, percent))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the ``pairs(a, b)`` whose sets are similar enough."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitchside.llm import line_dedup, passages
+from pitchside.llm import line_dedup, passages, shingle_join
 from pitchside.llm.embedding_dedup import near_vectors
 from pitchside.llm.line_dedup import drop_repeated_lines, within_edits
 from pitchside.llm.passages import remove_repeats
@@ -61,8 +61,9 @@ def _linked(ids, similar):
     return part
 
 
-@pytest.mark.parametrize("frequent", [2, 64])
-def test_near_duplicates(docs, frequent):
+@pytest.mark.parametrize("frequent,block", [(2, 1024), (64, 1024), (64, 1)])
+def test_near_duplicates(docs, frequent, block, monkeypatch):
+    monkeypatch.setattr(shingle_join, "_BLOCK", block)  # with small blocks, families are compared in pairs
     rows, table = docs
     sets = {}
     for doc, text, *_ in rows:
