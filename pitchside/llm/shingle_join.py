@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.components import connected_components
@@ -140,12 +140,19 @@ def near_duplicates(docs: DataFrame, size: int = DEFAULT_SHINGLE, percent: int =
 
 
 def _crowded(entries: DataFrame) -> DataFrame:
-    """Entries with several nodes, and the lowest of them."""
-    group = Window.partitionBy("entry")
-    return (
-        entries.withColumn("lowest", F.min("node").over(group)).withColumn("_highest", F.max("node").over(group))
-        .where("lowest <> _highest").drop("_highest")
+    """Entries with several nodes, and the lowest of them.
+
+    A shared passage gives many entries with the very same nodes, which all say
+    the same. Only one of these is kept; equal groups are told by two hashes.
+    """
+    alike = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"hash_{seed}") for seed in (1, 2)]
+    groups = entries.groupBy("entry").agg(
+        F.min("node").alias("lowest"), F.max("node").alias("highest"), F.count("*").alias("n"), *alike)
+    kept = (
+        groups.where("lowest <> highest").groupBy("lowest", "n", "hash_1", "hash_2")
+        .agg(F.min("entry").alias("entry")).select("entry", "lowest")
     )
+    return entries.join(kept, "entry")
 
 
 def _measured(entries: DataFrame, families: DataFrame) -> DataFrame:
