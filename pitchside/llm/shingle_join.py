@@ -10,7 +10,8 @@ Large groups of copies are not expanded into pairs. Documents with equal sets
 are one node, and nodes that meet in the index, directly or through others,
 form a family. A family is compared in blocks of a bounded size, whose common
 shingles are counted together, and only links that join components leave a
-task. Where a large family has few pairs that really meet, just those are compared.
+task. Where a large family has few pairs that really meet, just those are compared,
+and only if their sketches don't already tell them apart.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.components import connected_components
-from pitchside.llm.repeats import marked, repeated_keys
+from pitchside.llm.repeats import bits_for_text, marked, repeated_keys
 from pitchside.llm.words import SPACED_LOWER, mix, shingles, split_words
 from pitchside.llm.workers import prepare_workers
 from pitchside.plans.joins import small_side
@@ -37,7 +38,8 @@ DEFAULT_FREQUENT = 64
 # Nodes of a family that are compared with each other in one task.
 _BLOCK = 1024
 _COUNTED = 2_000_000
-_SIGNED = "doc_id long, n_shingles long, node long, text string, entries array<long>"
+_SKETCH_BITS = 1024
+_SIGNED = "doc_id long, n_shingles long, node long, text string, entries array<long>, sketch array<long>"
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -91,6 +93,16 @@ def index_entries(found: np.ndarray, repeated: np.ndarray, frequent: np.ndarray,
     return np.unique(np.concatenate(entries))
 
 
+def sketch(found: np.ndarray) -> np.ndarray:
+    """Whether each of 1024 slots holds an odd number of the set's shingles, as bits of 16 numbers.
+
+    A shingle that only one of two sets has changes one bit, so the sketches
+    differ in at most as many bits as the sets differ in shingles.
+    """
+    odd = np.bincount((found % np.uint64(_SKETCH_BITS)).astype(np.int64), minlength=_SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def near_duplicates(docs: DataFrame, size: int = DEFAULT_SHINGLE, percent: int = DEFAULT_PERCENT,
                     frequent: int = DEFAULT_FREQUENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row of ``docs(doc_id, text)``.
@@ -102,21 +114,24 @@ def near_duplicates(docs: DataFrame, size: int = DEFAULT_SHINGLE, percent: int =
     """
     prepare_workers(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    shared = repeated_keys(docs, lambda batch: shingle_sets(batch.column(1), size), least=(2, frequent))
+    shared = repeated_keys(docs, lambda batch: shingle_sets(batch.column(1), size), least=(2, frequent),
+                           bits=bits_for_text(docs))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, often = shared.value
         for batch in batches:
-            counts, nodes, entries = [], [], []
+            counts, nodes, entries, sketches = [], [], [], []
             for found in shingle_sets(batch.column(1), size):
                 counts.append(len(found))
                 nodes.append(int((mix(found).sum(dtype=np.uint64) + np.uint64(len(found))).astype(np.int64)) if len(found) else None)
                 entries.append(index_entries(found, repeated, often, percent).astype(np.int64))
+                sketches.append(sketch(found) if len(entries[-1]) else None)
             kept = pa.array([len(e) > 0 for e in entries])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()),
                 pa.compute.if_else(kept, batch.column(1), None), pa.array(entries, pa.list_(pa.int64())),
-            ], ["doc_id", "n_shingles", "node", "text", "entries"])
+                pa.array(sketches, pa.list_(pa.int64())),
+            ], ["doc_id", "n_shingles", "node", "text", "entries", "sketch"])
 
     signed = materialize(docs.mapInArrow(sign, _SIGNED), "signed")
     known = signed.where("text is not null and doc_id is not null")
@@ -126,8 +141,11 @@ def near_duplicates(docs: DataFrame, size: int = DEFAULT_SHINGLE, percent: int =
     # Only texts that will be compared are moved. Node names take 8 bytes, so many can be sent to every task.
     compared = small_side(families.select("node"), max_rows=2_000_000, stage=False)
     texts = known.select("node", "text").join(compared, "node", "left_semi").dropDuplicates(["node"])
+    sparse = families.where("sparse").select("node")
+    sketches = small_side(
+        known.select("node", "n_shingles", "sketch").join(sparse, "node", "left_semi").dropDuplicates(["node"]))
     links = _block_links(families.where("not sparse").join(texts, "node"), size, percent).union(
-        _pair_links(entries.join(families.where("sparse").select("node"), "node"), texts, size, percent))
+        _pair_links(entries.join(sparse, "node"), texts, sketches, size, percent))
     parts = connected_components(links)
     members = signed.select("doc_id", "n_shingles", "node")
     # Every component of nodes gets its smallest document id.
@@ -256,7 +274,7 @@ def _common(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _pair_links(entries: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _pair_links(entries: DataFrame, texts: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``a, b`` that join the similar nodes among those that share an entry.
 
     Every node is first compared with the lowest one of each of its entries,
@@ -264,16 +282,36 @@ def _pair_links(entries: DataFrame, texts: DataFrame, size: int, percent: int) -
     are then compared in pairs.
     """
     lowest = entries.where("lowest < node").select(F.col("lowest").alias("a"), F.col("node").alias("b")).distinct()
-    first = materialize(_similar(lowest, texts, size, percent), "links")
+    near = lowest.join(_side(sketches, "a"), "a").join(_side(sketches, "b"), "b").where(_possible(percent)).select("a", "b")
+    first = materialize(_similar(near, texts, size, percent), "links")
     parts = connected_components(first).select(F.col("id").alias("node"), F.col("component_id").alias("part"))
-    apart = entries.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    one = apart.select("entry", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("part").alias("part_a"))
-    two = apart.select("entry", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("part").alias("part_b"))
-    near = f"a < b and part_a <> part_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
-    pairs = one.join(two, "entry").where(near).select("a", "b").distinct()
+    apart = entries.select("entry", "node").join(parts, "node", "left").join(sketches, "node").withColumn(
+        "part", F.coalesce("part", "node"))
+    # Documents with a passage in common meet under many entries: most pairs must go before they leave the join.
+    pairs = (
+        _side(apart, "a", "entry").join(_side(apart, "b", "entry"), "entry")
+        .where("a < b and part_a <> part_b").where(_possible(percent)).select("a", "b").distinct()
+    )
     return first.union(_similar(pairs.join(lowest, ["a", "b"], "left_anti"), texts, size, percent))
 
 
+def _side(nodes: DataFrame, side: str, *keys: str) -> DataFrame:
+    """The columns of ``nodes`` named for one side of a pair, but for the ``keys``."""
+    return nodes.select(*keys, F.col("node").alias(side), *[
+        F.col(c).alias(f"{c}_{side}") for c in nodes.columns if c not in ("node", *keys)])
+
+
+def _possible(percent: int) -> Column:
+    """Whether two sets may be similar, by their sizes and sketches.
+
+    Sets of ``n`` shingles together, of which ``d`` are in one set only, have
+    ``(n - d) / 2`` in common and ``(n + d) / 2`` in their union.
+    """
+    differ = sum((F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(_SKETCH_BITS // 64)), F.lit(0))
+    return F.expr(f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)") & (
+        (100 + percent) * differ <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b")))
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the ``pairs(a, b)`` whose sets are similar enough."""
 

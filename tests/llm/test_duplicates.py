@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitchside.llm import line_dedup, passages, shingle_join
+from pitchside.llm import line_dedup, passages, repeats, shingle_join
 from pitchside.llm.embedding_dedup import near_vectors
 from pitchside.llm.line_dedup import drop_repeated_lines, within_edits
 from pitchside.llm.passages import remove_repeats
@@ -76,6 +76,34 @@ def test_near_duplicates(docs, frequent, block, monkeypatch):
     assert len(set(part.values())) < len(part) - 20
 
 
+def test_common_passage_in_different_texts(spark, monkeypatch):
+    """Texts that only have a passage in common meet in the index, but aren't moved to be compared."""
+    compared = []
+    similar = shingle_join._similar
+    monkeypatch.setattr(shingle_join, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    monkeypatch.setattr(shingle_join, "_measured", lambda entries, families: families.selectExpr("*", "2L as blocks", "true as sparse"))
+    rng = random.Random(3)
+    passage = " ".join(f"shared{k}" for k in range(150))
+    texts = [f"{passage} " + " ".join(str(rng.randrange(10**6)) for _ in range(150)) for _ in range(60)]
+    texts += [text + " end" for text in texts[:5]]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {k: k % 60 for k in range(65)}
+    assert sum(compared) <= 10
+
+
+def test_bitmap_grows_with_text(spark, monkeypatch):
+    texts = spark.createDataFrame([("word " * 1000,)] * 50, "text string")
+    monkeypatch.setattr(repeats, "DEFAULT_BITS", 12)
+    assert repeats.bits_for_text(texts) == 16 and repeats.bits_for_text(texts.limit(0)) == 12
+    keys = np.random.default_rng(1).integers(0, 2**64, 20_000, dtype=np.uint64)
+    rows = spark.range(0, 3, 1, 3)
+    once, often = repeats.repeated_keys(
+        rows, lambda batch: iter([np.unique(np.append(keys[k::3], keys[:50])) for k in batch.column(0).to_pylist()]), (2, 3), 16).value
+    assert (len(once) * 8, len(often) * 8) == (2**16, 2**12)
+    assert repeats.marked(once, keys[:50]).all() and repeats.marked(often, keys[:50]).all()
+    assert repeats.marked(once, keys).mean() < 0.4
+
+
 def test_common_shingles():
     rng = np.random.default_rng(0)
     make = lambda n: [np.unique(np.append(rng.integers(0, 2000, 60), rng.integers(0, 9, 20)).astype(np.uint64)) for _ in range(n)]
