@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitchside.llm import line_dedup, passages, repeats, shingle_join
+from pitchside.llm import embedding_dedup, line_dedup, passages, repeats, shingle_join
 from pitchside.llm.embedding_dedup import near_vectors
 from pitchside.llm.line_dedup import drop_repeated_lines, within_edits
 from pitchside.llm.passages import remove_repeats
@@ -172,6 +172,16 @@ def test_vectors(spark):
     assert all((found[k]["n_links"], found[k]["component_id"], found[k]["kept"]) == (0, k, True) for k, _ in rows[903:])
 
 
+def test_shards_are_not_shuffled_to_queries(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_QUERIES", 20)
+    vectors = np.random.default_rng(5).normal(size=(200, 4)).tolist()
+    nodes = spark.createDataFrame([(k, 1, v) for k, v in enumerate(vectors)], "node long, times long, embedding array<double>")
+    links = embedding_dedup._links(nodes, 3, 0.95, 0.98)
+    assert "Exchange" not in links._jdf.queryExecution().executedPlan().toString()
+    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert links.groupBy().sum("others").first()[0] >= 0.97 * ((unit @ unit.T >= 0.95).sum() - 200)
+
+
 def test_short_lines(spark):
     texts = ["Menu\nfirst", " Menu \n\nMenus\nsecond\n\n}", "third\n}\nthird", "Menu"]
     found = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
