@@ -5,6 +5,7 @@ All pages, names, ids and codes below are made up for the tests.
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from pitchside.plans import load
 from pitchside.plans.snapshots import FIXTURES, FIXTURES_SCHEMA, load_schedule
 from pitchside.operators.schedule import UnknownTeamError
 from pitchside.sinks.tables import Tables
+from pitchside.sources import pages
 from pitchside.sources.exports import read_player_status
 from pitchside.sources.pages import extract_game_log, extract_roster
 
@@ -208,3 +210,20 @@ def test_status_csv(spark):
     got = read_player_status(exports).orderBy("record_idx").collect()
     assert [(r.record_idx, r.player, r.status) for r in got] == [
         (0, 'Lee "Ace" Ray, Jr', "FA"), (1, "Kit Oak", ""), (2, "Two\nLines", "T03")]
+
+
+def test_parsed_records_leave_in_small_batches(monkeypatch):
+    monkeypatch.setattr(pages, "_BATCH_RECORDS", 7)
+    given = pa.RecordBatch.from_pydict({
+        "capture_id": pa.array(range(31), pa.int64()), "fragment": [FANTASY_PAGE] * 30 + [None]})
+    found = list(pages.log_batches(iter([given])))
+    assert max(batch.num_rows for batch in found) <= 7
+    records = [(r["capture_id"], r["row_idx"]) for batch in found for r in batch.to_pylist()]
+    assert records == [(k, row["row_idx"]) for k in range(30) for row in pages.game_log_rows(FANTASY_PAGE)]
+
+
+def test_more_pages_are_parsed_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pages, "PAGES_PER_TASK", 3)
+    captures = spark.range(100).select(F.col("id").alias("capture_id"))
+    assert pages.parse_tasks(captures) == 34
+    assert pages.parse_tasks(captures.limit(2)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
