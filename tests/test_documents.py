@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.parsing import matchup, resolve_match_date
 from pitchside.functions.scoring import ghost_points
 from pitchside.operators.roster import player_links
-from pitchside.plans import load
+from pitchside.plans import history, load
 from pitchside.plans.snapshots import FIXTURES, FIXTURES_SCHEMA, load_schedule
 from pitchside.operators.schedule import UnknownTeamError
 from pitchside.sinks.tables import Tables
@@ -227,3 +227,13 @@ def test_more_pages_are_parsed_in_more_tasks(spark, monkeypatch):
     captures = spark.range(100).select(F.col("id").alias("capture_id"))
     assert pages.parse_tasks(captures) == 34
     assert pages.parse_tasks(captures.limit(2)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_ids_are_given_to_stored_records(spark, sf0001, monkeypatch):
+    """Dealing rows by range reads them twice, so what it reads must not parse pages."""
+    plans = []
+    assign = load.assign_match_ids
+    monkeypatch.setattr(load, "assign_match_ids", lambda rows, *start: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()) or assign(rows, *start))
+    assert history.assign_match_ids_job(spark, sf0001).count() > 0
+    assert len(plans) == 1 and "MapInArrow" not in plans[0] and "Python" not in plans[0]
