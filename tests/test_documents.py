@@ -5,7 +5,7 @@ All pages, names, ids and codes below are made up for the tests.
 
 import datetime as dt
 
-import pyarrow as pa
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -213,13 +213,11 @@ def test_status_csv(spark):
 
 
 def test_parsed_records_leave_in_small_batches(monkeypatch):
-    monkeypatch.setattr(pages, "_BATCH_RECORDS", 7)
-    given = pa.RecordBatch.from_pydict({
-        "capture_id": pa.array(range(31), pa.int64()), "fragment": [FANTASY_PAGE] * 30 + [None]})
-    found = list(pages.log_batches(iter([given])))
-    assert max(batch.num_rows for batch in found) <= 7
-    records = [(r["capture_id"], r["row_idx"]) for batch in found for r in batch.to_pylist()]
-    assert records == [(k, row["row_idx"]) for k in range(30) for row in pages.game_log_rows(FANTASY_PAGE)]
+    monkeypatch.setattr(pages, "_BATCH_PAGES", 7)
+    found = list(pages.log_batches(iter([pd.Series([FANTASY_PAGE] * 30 + [None]), pd.Series([FANTASY_PAGE])])))
+    assert [len(batch) for batch in found] == [7, 7, 7, 7, 3, 1]
+    rows = pages.game_log_rows(FANTASY_PAGE)
+    assert [row for batch in found for row in batch] == [rows] * 30 + [[], rows]
 
 
 def test_more_pages_are_parsed_in_more_tasks(spark, monkeypatch):
@@ -236,4 +234,4 @@ def test_ids_are_given_to_stored_records(spark, sf0001, monkeypatch):
     monkeypatch.setattr(load, "assign_match_ids", lambda rows, *start: plans.append(
         rows._jdf.queryExecution().executedPlan().toString()) or assign(rows, *start))
     assert history.assign_match_ids_job(spark, sf0001).count() > 0
-    assert len(plans) == 1 and "MapInArrow" not in plans[0] and "Python" not in plans[0]
+    assert len(plans) == 1 and "Python" not in plans[0]
