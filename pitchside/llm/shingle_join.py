@@ -37,6 +37,8 @@ DEFAULT_PERCENT = 75
 DEFAULT_FREQUENT = 64
 # Nodes of a family that are compared with each other in one task.
 _BLOCK = 1024
+# Blocks of long texts have fewer nodes: about so many shingles, or 16 MB.
+_BLOCK_SHINGLES = 2_000_000
 _COUNTED = 2_000_000
 _SKETCH_BITS = 1024
 _SIGNED = "doc_id long, n_shingles long, node long, text string, entries array<long>, sketch array<long>"
@@ -138,14 +140,19 @@ def near_duplicates(docs: DataFrame, size: int = DEFAULT_SHINGLE, percent: int =
     entries = materialize(_crowded(known.select("node", "n_shingles", F.explode("entries").alias("entry")).distinct()), "entries")
     families = connected_components(entries.select(F.col("node").alias("a"), F.col("lowest").alias("b")))
     families = _measured(entries, families.select(F.col("id").alias("node"), F.col("component_id").alias("family")))
-    # Only texts that will be compared are moved. Node names take 8 bytes, so many can be sent to every task.
-    compared = small_side(families.select("node"), max_rows=2_000_000, stage=False)
-    texts = known.select("node", "text").join(compared, "node", "left_semi").dropDuplicates(["node"])
+
+    def texts(some: DataFrame) -> DataFrame:
+        # Only texts that will be compared are moved. Node names take 8 bytes, so many can be sent to every task.
+        compared = small_side(some.select("node"), max_rows=2_000_000, stage=False)
+        return known.select("node", "text").join(compared, "node", "left_semi").dropDuplicates(["node"])
+
+    whole, cut = families.where("not sparse and blocks = 1"), families.where("not sparse and blocks > 1")
     sparse = families.where("sparse").select("node")
     sketches = small_side(
         known.select("node", "n_shingles", "sketch").join(sparse, "node", "left_semi").dropDuplicates(["node"]))
-    links = _block_links(families.where("not sparse").join(texts, "node"), size, percent).union(
-        _pair_links(entries.join(sparse, "node"), texts, sketches, size, percent))
+    links = _links_within(whole.join(texts(whole), "node"), size, percent).union(
+        _links_across(cut.join(texts(cut), "node"), size, percent)).union(
+        _pair_links(entries.join(sparse, "node"), texts(sparse), sketches, size, percent))
     parts = connected_components(links)
     members = signed.select("doc_id", "n_shingles", "node")
     # Every component of nodes gets its smallest document id.
@@ -183,35 +190,84 @@ def _measured(entries: DataFrame, families: DataFrame) -> DataFrame:
         entries.groupBy("entry").agg(F.count("*").alias("n"), F.min("node").alias("node"))
         .join(families, "node").groupBy("family").agg(F.sum(F.col("n") * F.col("n")).alias("meetings"))
     )
-    sizes = families.groupBy("family").agg(F.count("*").alias("n")).join(meetings, "family")
-    blocks = F.ceil(F.col("n") / _BLOCK)
+    shingles = entries.groupBy("node").agg(F.max("n_shingles").alias("shingles"))
+    sizes = families.join(shingles, "node").groupBy("family").agg(
+        F.count("*").alias("n"), F.sum("shingles").alias("shingles")).join(meetings, "family")
+    blocks = F.ceil(F.greatest(F.col("n") / _BLOCK, F.col("shingles") / _BLOCK_SHINGLES))
     sizes = sizes.select("family", blocks.alias("blocks"), ((blocks > 1) & (F.col("meetings") < F.col("n") * F.col("n"))).alias("sparse"))
     return materialize(families.join(sizes, "family"), "families")
 
 
-def _block_links(nodes: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a, b`` that join what is similar in each pair of blocks of ``nodes(node, family, blocks, text)``."""
+def _links_within(nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that join what is similar in each family of ``nodes(node, family, text)``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, names, sets in _grouped(batches, size):
+            yield _joined([(node, True, True, found) for node, found in zip(names, sets)], percent)
+
+    rows = nodes.select("family", "node", "text")
+    return rows.repartition("family").sortWithinPartitions("family").mapInArrow(compare, "a long, b long")
+
+
+def _links_across(nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that join what is similar in each pair of blocks of a family of ``nodes(node, family, blocks, text)``.
+
+    Every block is stored once, as sets of shingles. Tasks read the blocks they
+    compare from there, so a text isn't shuffled once for each block of its family.
+    """
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    meeting = (
-        nodes.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select(F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
-                "node", (F.col("block") <= F.col("other")).alias("first"), (F.col("block") >= F.col("other")).alias("second"), "text")
-    )
+    rows = nodes.select(F.struct("family", block.alias("block")).alias("key"), "node", "text")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, names, sets in _grouped(batches, size):
+            yield pa.RecordBatch.from_pydict({
+                "family": pa.array([key["family"]], pa.int64()), "block": pa.array([key["block"]], pa.int64()),
+                "nodes": pa.array([np.array(names, np.int64).tobytes()], pa.binary()),
+                "sizes": pa.array([np.array([len(x) for x in sets], np.int64).tobytes()], pa.binary()),
+                "sets": pa.array([np.concatenate(sets).tobytes()], pa.binary()),
+            })
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, held = None, []
         for batch in batches:
-            for task, node, first, second, found in zip(
-                    *(c.to_pylist() for c in batch.columns[:4]), shingle_sets(batch.column(4), size)):
-                if task != last and held:
-                    yield _joined(held, percent)
-                    held = []
-                last = task
-                held.append((node, first, second, found))
-        if held:
-            yield _joined(held, percent)
-
-    return meeting.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long")
+            for k in range(batch.num_rows):
+                row = {name: batch.column(name)[k] for name in batch.schema.names}
+                same = row["block_a"].as_py() == row["block_b"].as_py()
+                held = [(node, True, same, found) for node, found in _unpacked(row, "a")]
+                if not same:
+                    held += [(node, False, True, found) for node, found in _unpacked(row, "b")]
+                yield _joined(held, percent)
+
+    # With a fixed number of partitions, blocks stay in many files, which many tasks can read.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = materialize(rows.repartition(tasks, "key").sortWithinPartitions("key").mapInArrow(
+        pack, "family long, block long, nodes binary, sizes binary, sets binary"), "blocks")
+    one, two = (packed.select([F.col(c).alias(f"{c}_{side}") for c in packed.columns]) for side in "ab")
+    # Each pair is compared once; which block comes first alternates, so that all tasks have some.
+    once = F.expr("if((block_a + block_b) % 2 = 0, block_a <= block_b, block_a > block_b)")
+    pairs = one.hint("shuffle_replicate_nl").join(two, (F.col("family_a") == F.col("family_b")) & once)
+    return pairs.mapInArrow(compare, "a long, b long")
+
+
+def _grouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int | dict, list[int], list[np.ndarray]]]:
+    """The key, nodes and shingle sets of each run of rows ``key, node, text`` with the same key."""
+    last, nodes, sets = None, [], []
+    for batch in batches:
+        for key, node, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), shingle_sets(batch.column(2), size)):
+            if key != last and nodes:
+                yield last, nodes, sets
+                nodes, sets = [], []
+            last = key
+            nodes.append(node)
+            sets.append(found)
+    if nodes:
+        yield last, nodes, sets
+
+
+def _unpacked(row: dict[str, pa.Scalar], side: str) -> Iterator[tuple[int, np.ndarray]]:
+    """Nodes and shingle sets of a stored block."""
+    nodes, sizes = (np.frombuffer(row[f"{name}_{side}"].as_buffer(), np.int64) for name in ("nodes", "sizes"))
+    sets = np.frombuffer(row[f"sets_{side}"].as_buffer(), np.uint64)
+    return zip(nodes.tolist(), np.split(sets, np.cumsum(sizes)[:-1]))
 
 
 def _joined(held: list[tuple], percent: int) -> pa.RecordBatch:

@@ -91,6 +91,18 @@ def test_common_passage_in_different_texts(spark, monkeypatch):
     assert sum(compared) <= 10
 
 
+def test_texts_are_not_shuffled_to_every_block(spark):
+    """A family of many blocks is stored once; comparing its blocks moves no text."""
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(100)]
+    texts = [" ".join(base[:60 + k % 2 * 40] + [str(rng.randrange(10**6)) for _ in range(3)]) for k in range(60)]
+    nodes = spark.createDataFrame([(k, k % 3 // 2, 7, t) for k, t in enumerate(texts)], "node long, family long, blocks long, text string")
+    links = shingle_join._links_across(nodes, 5, 75)
+    assert "Exchange" not in links._jdf.queryExecution().executedPlan().toString()
+    parts = {r["id"]: r["component_id"] for r in shingle_join.connected_components(links).collect()}
+    assert parts == {k: min(j for j in range(60) if (j % 2, j % 3 // 2) == (k % 2, k % 3 // 2)) for k in range(60)}
+
+
 def test_bitmap_grows_with_text(spark, monkeypatch):
     texts = spark.createDataFrame([("word " * 1000,)] * 50, "text string")
     monkeypatch.setattr(repeats, "DEFAULT_BITS", 12)
